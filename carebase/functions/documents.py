@@ -120,12 +120,17 @@ def set_keys(doc: str | Column, updates: dict[str, Column]) -> Column:
     current = F.try_variant_get(col_of(doc), "$", "map<string,variant>")
     result = current
     for key, value in updates.items():
-        replaced = F.map_concat(F.map_filter(result, lambda k, _v, key=key: k != F.lit(key)),
-                                F.create_map(F.lit(key), value))
+        replaced = F.map_concat(F.map_filter(result, _other_keys(key)), F.create_map(F.lit(key), value))
         result = F.when(value.isNotNull(), replaced).otherwise(result)
     return F.when(current.isNotNull(), F.to_variant_object(result))
 
 
+def _other_keys(key: str):
+    def keep(k: Column, _value: Column) -> Column:
+        return k != F.lit(key)
+    return keep
+
+
 def build_object(fields: dict[str, Column]) -> Column:
     """A JSON object (VARIANT) with the given fields; NULL fields are kept as JSON null."""
     return F.to_variant_object(F.struct(*[to_json_value(c).alias(k) for k, c in fields.items()]))
