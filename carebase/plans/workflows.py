@@ -46,6 +46,13 @@ def _first_reason(rules: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+def _ledger(req: DataFrame) -> DataFrame:
+    """request_seq, outcome and reason of every request of a job."""
+    return req.select("request_seq",
+                      F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+                      "reason")
+
+
 def _keys(df: DataFrame, key: str, alias: str = "_k") -> DataFrame:
     return df.select(F.col(key).alias(alias)).filter(F.col(alias).isNotNull()).distinct()
 
@@ -273,7 +280,8 @@ def save_notes(requests: DataFrame, appointments: DataFrame, notes: DataFrame, a
     rows = written.select("note_id", "patient_id", "doctor_id", "appointment_id", "visit_date", "document")
     next_notes = notes.join(rows.select("note_id"), "note_id", "left_anti").unionByName(rows)
     rejects = req.filter(F.col("reason").isNotNull()).select("request_seq", "note_id", "reason")
-    return Applied(readback, {"clinical_notes": next_notes, "written": written.drop("_doc"), "rejects": rejects})
+    return Applied(readback, {"clinical_notes": next_notes, "written": written.drop("_doc"), "rejects": rejects,
+                              "ledger": _ledger(req)})
 
 
 def apply_note_saves(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> Applied:
@@ -332,7 +340,8 @@ def save_labs(requests: DataFrame, appointments: DataFrame, labs: DataFrame, as_
     outcomes = written.select("lab_id", "patient_id", "doctor_id", "appointment_id", "test_type", "test_date",
                               "lab_status", "findings", "results")
     rejects = req.filter(F.col("reason").isNotNull()).select("request_seq", "lab_id", "reason")
-    return Applied(outcomes, {"lab_results": next_labs, "written": written, "rejects": rejects})
+    return Applied(outcomes, {"lab_results": next_labs, "written": written, "rejects": rejects,
+                              "ledger": _ledger(req)})
 
 
 def apply_lab_saves(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> Applied:
@@ -377,7 +386,7 @@ def patch_notes(requests: DataFrame, notes: DataFrame) -> Applied:
     next_notes = (current.select(*notes.columns).join(rewritten.select("note_id"), "note_id", "left_anti")
                   .unionByName(rewritten))
     rejects = req.filter(F.col("reason").isNotNull()).select("request_seq", "note_id", "reason")
-    return Applied(outcomes, {"clinical_notes": next_notes, "rejects": rejects})
+    return Applied(outcomes, {"clinical_notes": next_notes, "rejects": rejects, "ledger": _ledger(req)})
 
 
 def patch_clinical_notes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -637,3 +646,29 @@ def replay_savepoints(spark: SparkSession, base_dir: str) -> DataFrame:
     committed transactions, markers removed."""
     from carebase.operators.transactions import effective_calls
     return effective_calls(Store(spark, base_dir).calls()).select("request_seq", "txn_id", "call", "submitted_at")
+
+
+# ---------------------------------------------------------------------------
+# Standalone registrations
+
+
+def register(requests: DataFrame, patients: DataFrame, as_of: str) -> Applied:
+    """Apply patient registrations (request_seq and the patient columns).
+
+    Reasons: invalid_patient (missing name, birth date or gender, gender not
+    Male or Female, birth after ``as_of``), duplicate_patient (the id is
+    already stored or taken by an earlier accepted registration).
+    """
+    req = _flag_known(requests, "patient_id", _keys(patients, "patient_id"), "_stored")
+    req = req.withColumn("reason", F.coalesce(registration_problem(as_of),
+                                              F.when(F.col("_stored"), F.lit("duplicate_patient"))))
+    winners = (req.filter(F.col("reason").isNull()).groupBy("patient_id")
+               .agg(F.min("request_seq").alias("request_seq")).withColumn("_wins", F.lit(True)).drop("patient_id"))
+    req = (req.join(winners, "request_seq", "left")
+           .withColumn("reason", F.when(F.col("reason").isNull() & F.col("_wins").isNull(), F.lit("duplicate_patient"))
+                       .otherwise(F.col("reason"))))
+    new_rows = req.filter(F.col("reason").isNull()).select(
+        "patient_id", "first_name", "last_name", "date_of_birth", canon_enum("gender", GENDERS).alias("gender"),
+        "phone", "email", "address", "blood_type", "insurance_provider",
+        F.lit(as_of).cast("date").alias("registration_date"))
+    return Applied(_ledger(req), {"patients": patients.unionByName(new_rows), "new_patients": new_rows})
