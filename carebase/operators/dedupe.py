@@ -17,13 +17,14 @@ def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     return df.dropDuplicates(keys)
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """One row per ``key``: the row greatest by ``order`` (compared left to right),
     remaining ties broken by the other columns so the choice is deterministic."""
-    rest = [c for c in df.columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    picked = df.groupBy(key).agg(best)
-    return picked.select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
+    picked = df.groupBy(*keys).agg(best)
+    return picked.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
 def smallest_per_key(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:

@@ -21,15 +21,27 @@ class Store:
     twice with differing columns (each column takes its smallest value).
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, calls: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self._calls = calls
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
     def calls(self, kind: str | None = None, standalone: bool | None = None) -> DataFrame:
-        return read_calls(self.spark, self.base_dir, kind, standalone)
+        """The call log, one row per request_seq; a log given to the constructor
+        (for example the calls recorded by a stream) replaces the stored one."""
+        if self._calls is None:
+            return read_calls(self.spark, self.base_dir, kind, standalone)
+        calls = self._calls
+        if kind is not None:
+            calls = calls.filter(F.col("call") == kind)
+        if standalone is True:
+            calls = calls.filter(F.col("txn_id").isNull())
+        elif standalone is False:
+            calls = calls.filter(F.col("txn_id").isNotNull())
+        return calls.dropDuplicates(["request_seq"])
 
     def departments(self) -> DataFrame:
         return self.raw("departments")
