@@ -1,7 +1,10 @@
 """Approximate dashboards for very large histories.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge map-side and never hold the distinct values. Small groups, where a
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): one compact
+binary buffer per group that merges map-side, never holds the distinct values,
+and can be stored and unioned later (``hll_union_agg``) to roll daily sketches
+up into any period. With 2^16 buckets the relative standard error is about
+0.4%. Small groups, where a
 relative error is most visible, are recounted exactly: a group whose sketch
 estimate is at most ``exact_below`` gets an exact distinct count, computed
 only over the rows of those small groups. Percentiles use the Greenwald-Khanna
@@ -18,21 +21,27 @@ from carebase.functions import documents as J
 from carebase.plans.store import Store, bill_revenue, with_doc
 from carebase.schema import TOTAL
 
-RSD = 0.005
+LG_K = 16
 EXACT_BELOW = 1000
 
 
-def distinct_estimate(df: DataFrame, group: list[str], column: str, out: str, rsd: float = RSD,
-                      exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group, the approximate count of distinct non-NULL ``column`` values,
-    exact for groups whose estimate is at most ``exact_below``."""
-    vals = df.select(*group, column).filter(F.col(column).isNotNull())
-    approx = vals.groupBy(*group).agg(F.approx_count_distinct(column, rsd).alias("_est"))
-    small = approx.filter(F.col("_est") <= exact_below).select(*group)
-    exact = (vals.join(small, group, "left_semi").distinct()
-             .groupBy(*group).agg(F.count(F.lit(1)).alias("_exact")))
-    return (approx.join(exact, group, "left")
-            .select(*group, F.coalesce("_exact", "_est").cast("bigint").alias(out)))
+def distinct_estimates(df: DataFrame, group: list[str], columns: dict[str, str], lg_k: int = LG_K,
+                       exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Per group and for each ``out -> column``, the approximate count of distinct
+    non-NULL values, exact for groups whose estimate is at most ``exact_below``.
+
+    One sketch aggregation covers every column; the exact recount reads only
+    the rows of the small groups.
+    """
+    approx = df.groupBy(*group).agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(f"_est_{o}")
+                                      for o, c in columns.items()])
+    out = approx
+    for o, c in columns.items():
+        small = approx.filter(F.col(f"_est_{o}") <= exact_below).select(*group)
+        exact = (df.select(*group, c).filter(F.col(c).isNotNull()).join(small, group, "left_semi").distinct()
+                 .groupBy(*group).agg(F.count(F.lit(1)).alias(f"_exact_{o}")))
+        out = out.join(exact, group, "left")
+    return out.select(*group, *[F.coalesce(f"_exact_{o}", f"_est_{o}").cast("bigint").alias(o) for o in columns])
 
 
 def approx_department_performance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,10 +56,9 @@ def approx_department_performance(spark: SparkSession, base_dir: str) -> DataFra
                      "appointment_id")
                .groupBy("department_id").agg(F.sum("billed").alias("revenue")))
     depts = st.departments().select("department_id").distinct()
-    out = depts
-    for name, df, col in (("doctors", doctors, "doctor_id"), ("appointments", appts, "appointment_id"),
-                          ("patients", appts, "patient_id")):
-        out = out.join(distinct_estimate(df, ["department_id"], col, name), "department_id", "left")
+    out = (depts.join(distinct_estimates(doctors, ["department_id"], {"doctors": "doctor_id"}), "department_id", "left")
+           .join(distinct_estimates(appts, ["department_id"], {"appointments": "appointment_id",
+                                                               "patients": "patient_id"}), "department_id", "left"))
     return (out.join(revenue, "department_id", "left")
             .select("department_id",
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("doctors", "appointments", "patients")],
@@ -62,7 +70,7 @@ def approx_patients_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     appts = (Store(spark, base_dir).appointments(["appointment_id", "patient_id", "appointment_date"])
              .withColumn("month", F.date_format("appointment_date", "yyyy-MM")))
     counts = appts.groupBy("month").agg(F.count(F.lit(1)).alias("appointments"))
-    patients = distinct_estimate(appts, ["month"], "patient_id", "patients")
+    patients = distinct_estimates(appts, ["month"], {"patients": "patient_id"})
     return (counts.join(patients, "month", "left")
             .select("month", "appointments", F.coalesce("patients", F.lit(0)).cast("bigint").alias("patients")))
 
