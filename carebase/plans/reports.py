@@ -47,11 +47,13 @@ def patient_timeline(spark: SparkSession, base_dir: str, patient_id: int | None
                                   full_name("first_name", "last_name").alias("doctor_name"))
     depts = st.departments().select("department_id", "department_name")
     bills = st.bills(["bill_id", "appointment_id", "amount_eur", "payment_status"])
+    # Bills join first: the de-duplicated appointments are already partitioned
+    # by appointment_id, so this join needs no second shuffle of them.
     return (appts
+            .join(bills, "appointment_id", "left")
             .join(patients, "patient_id")
             .join(doctors, "doctor_id")
             .join(depts, "department_id")
-            .join(bills, "appointment_id", "left")
             .select("patient_id", "patient_name", "appointment_id", "appointment_date",
                     "appointment_time", F.col("status").alias("appointment_status"), "reason",
                     "doctor_name", "department_name", "amount_eur", "payment_status"))
