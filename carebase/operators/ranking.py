@@ -49,3 +49,26 @@ def consecutive_numbers(df: DataFrame, order_col: str, out_col: str,
     return (tagged.join(offsets, "_bucket")
             .withColumn(out_col, start_col + F.col("_offset") + F.row_number().over(within) - 1)
             .drop("_bucket", "_offset"))
+
+
+def running_total(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
+                  bucket_width: int = 1 << 20) -> DataFrame:
+    """Running sum of ``value`` within each group, in ``order`` (the first order
+    column numeric and unique within a group up to ties broken by the rest).
+
+    Rows fall into fixed ranges of the first order column; each (group, range)
+    is summed by its own window, and the totals of earlier ranges of the group,
+    one small row per range, are carried in. A group of any size is thus
+    spread over many tasks.
+    """
+    bucket = F.floor(F.col(order[0]) / F.lit(bucket_width))
+    tagged = df.withColumn("_bucket", bucket)
+    totals = tagged.groupBy(*group, "_bucket").agg(F.sum(value).alias("_t"))
+    carried = totals.withColumn(
+        "_carry", F.coalesce(F.sum("_t").over(Window.partitionBy(*group).orderBy("_bucket")
+                                              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select(*group, "_bucket", "_carry")
+    within = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (tagged.join(carried, [*group, "_bucket"])
+            .withColumn(out, F.col("_carry") + F.sum(value).over(within))
+            .drop("_bucket", "_carry"))

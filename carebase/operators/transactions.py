@@ -11,7 +11,9 @@ other calls take effect:
 
 Undone calls are found without pairing calls with savepoints: each
 rollback_to contributes +1 at its savepoint and -1 at itself, and a call is
-undone exactly when the running sum of these marks before it is positive.
+undone exactly when the running sum of these marks before it is positive. The
+running sum is computed over fixed ranges of sequence numbers, so even a
+transaction with a huge number of calls is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carebase.operators.ranking import running_total
+
 MARKERS = ["savepoint", "rollback_to", "commit", "rollback"]
 
 
@@ -35,8 +39,7 @@ def mark_undone(calls: DataFrame, txn: str = "txn_id", seq: str = "request_seq",
              .withColumn("_is_call", F.lit(False)))
     stream = (tx.select(txn, seq, F.lit(0).alias("_delta"), F.lit(True).alias("_is_call"))
               .unionByName(marks))
-    running = Window.partitionBy(txn).orderBy(seq, "_is_call").rowsBetween(Window.unboundedPreceding, 0)
-    undone = (stream.withColumn("_open", F.sum("_delta").over(running))
+    undone = (running_total(stream, [txn], [seq, "_is_call"], "_delta", "_open")
               .filter("_is_call").select(seq, (F.col("_open") > 0).alias(out)))
     return (calls.join(undone, seq, "left")
             .withColumn(out, F.coalesce(F.col(out), F.lit(False))))

@@ -502,6 +502,28 @@ def registration_problem(as_of: str) -> Column:
     return F.when(bad, F.lit("invalid_patient"))
 
 
+def _taken_earlier(rows: DataFrame, key: list[str], committed: DataFrame) -> DataFrame:
+    """request_seq of the rows (txn_id, request_seq, *key) whose key was already
+    taken when they ran: earlier in their own transaction, or by another
+    transaction that committed (``committed``: txn_id, commit_seq) before them.
+
+    Per key only the earliest call of each transaction and the two earliest
+    commits among holders are kept, so a key contested by many transactions
+    costs one aggregation, never a pairing of its calls.
+    """
+    own_first = rows.groupBy("txn_id", *key).agg(F.min("request_seq").alias("_own_first"))
+    held = own_first.join(committed, "txn_id")
+    first = held.groupBy(*key).agg(F.min(F.struct("commit_seq", "txn_id")).alias("_h1"))
+    second = (held.join(first, key).filter(F.col("txn_id") != F.col("_h1.txn_id"))
+              .groupBy(*key).agg(F.min("commit_seq").alias("_h2")))
+    other_commit = F.when(F.col("_h1.txn_id") != F.col("txn_id"), F.col("_h1.commit_seq")).otherwise(F.col("_h2"))
+    return (rows.select("txn_id", "request_seq", *key)
+            .join(own_first, ["txn_id", *key]).join(first, key, "left").join(second, key, "left")
+            .filter((F.col("_own_first") < F.col("request_seq"))
+                    | F.coalesce(other_commit < F.col("request_seq"), F.lit(False)))
+            .select("request_seq").distinct().withColumn("_taken", F.lit(True)))
+
+
 def register_and_book_run(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
                           calls: DataFrame | None = None) -> Applied:
     """Apply every transaction of the call log that registers patients and books visits.
@@ -562,31 +584,15 @@ def register_and_book_run(spark: SparkSession, base_dir: str, as_of: str = DEFAU
 
     committed = state.filter(F.col("base_outcome").isNull()).select("txn_id", "commit_seq")
     while True:
-        visible = committed.select(F.col("txn_id").alias("_other"), F.col("commit_seq").alias("_other_commit"))
         # A registration clashes with an earlier one of the same id in its own
-        # transaction or in a transaction committed before it.
-        reg_pairs = (regs.filter(F.col("patient_id").isNotNull()).select("txn_id", "request_seq", "patient_id")
-                     .join(regs.filter(F.col("patient_id").isNotNull())
-                           .select(F.col("txn_id").alias("_other"), F.col("request_seq").alias("_seq2"), "patient_id")
-                           .groupBy("_other", "patient_id").agg(F.min("_seq2").alias("_seq2")), "patient_id")
-                     .join(visible, "_other", "left")
-                     .filter(((F.col("_other") == F.col("txn_id")) & (F.col("_seq2") < F.col("request_seq")))
-                             | ((F.col("_other") != F.col("txn_id")) & (F.col("_other_commit") < F.col("request_seq"))))
-                     .select("request_seq").distinct().withColumn("_dup", F.lit(True)))
-        reg_now = (regs.join(reg_pairs, "request_seq", "left")
+        # transaction or in a transaction committed before it; a booking's slot
+        # is taken the same way.
+        dup = _taken_earlier(regs.filter(F.col("patient_id").isNotNull()), ["patient_id"], committed)
+        reg_now = (regs.join(dup, "request_seq", "left")
                    .withColumn("problem", F.coalesce("static_problem",
-                                                     F.when(F.col("_dup"), F.lit("duplicate_patient")))))
-        # A booking's slot is taken by an earlier booking of its own transaction
-        # or of a transaction committed before it.
-        slot_first = (books.filter(F.col("static_problem").isNull())
-                      .groupBy(F.col("txn_id").alias("_other"), *SLOT).agg(F.min("request_seq").alias("_seq2")))
-        slot_pairs = (books.filter(F.col("static_problem").isNull()).select("txn_id", "request_seq", *SLOT)
-                      .join(slot_first, SLOT)
-                      .join(visible, "_other", "left")
-                      .filter(((F.col("_other") == F.col("txn_id")) & (F.col("_seq2") < F.col("request_seq")))
-                              | ((F.col("_other") != F.col("txn_id")) & (F.col("_other_commit") < F.col("request_seq"))))
-                      .select("request_seq").distinct().withColumn("_taken", F.lit(True)))
-        book_now = (books.join(slot_pairs, "request_seq", "left")
+                                                     F.when(F.col("_taken"), F.lit("duplicate_patient")))))
+        taken = _taken_earlier(books.filter(F.col("static_problem").isNull()), SLOT, committed)
+        book_now = (books.join(taken, "request_seq", "left")
                     .withColumn("problem", F.coalesce("static_problem", F.when(F.col("_taken"), F.lit("slot_taken")))))
         failures = (reg_now.select("txn_id", "request_seq", "problem").unionByName(
             book_now.select("txn_id", "request_seq", "problem"))

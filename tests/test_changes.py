@@ -110,3 +110,11 @@ def test_named_view_and_reload(spark, tmp_path):
     C.reload_table(df, path)
     C.reload_table(df, path)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_running_total_carries_across_ranges(spark):
+    rows = [(1, s, v) for s, v in [(1, 1), (5, -1), (2_000, 1), (2_500, 1), (9_999, -2)]] + [(2, 3, 4)]
+    df = spark.createDataFrame(rows, "g long, seq long, v long")
+    from carebase.operators.ranking import running_total
+    got = {(r.g, r.seq): r.total for r in running_total(df, ["g"], ["seq"], "v", "total", bucket_width=1000).collect()}
+    assert got == {(1, 1): 1, (1, 5): 0, (1, 2000): 1, (1, 2500): 2, (1, 9999): 0, (2, 3): 4}
