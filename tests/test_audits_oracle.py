@@ -23,3 +23,20 @@ def test_audit_counts_every_check(spark, sf001):
     checks = {r.check_name for r in audit.select("check_name").distinct().collect()}
     assert {"primary_keys", "foreign_keys", "document_objects", "bill_eligibility"} <= checks
     assert audit.filter("violations <= 0").count() == 0
+
+
+def test_audit_counts_equal_the_single_checks(spark, odd_dir):
+    audit = {(r.check_name, r.table_name, r.rule): r.violations
+             for r in A.integrity_audit(spark, odd_dir).collect()}
+    required = A.check_required_columns(spark, odd_dir).groupBy("table_name").count().collect()
+    for r in required:
+        got = sum(v for (c, t, _), v in audit.items() if c == "required_columns" and t == r.table_name)
+        assert got == r["count"], r.table_name
+    docs = A.check_document_objects(spark, odd_dir).groupBy("table_name", "rule").count().collect()
+    for r in docs:
+        assert audit[("document_objects", r.table_name, r.rule)] == r["count"]
+    assert audit.get(("note_subjective", "clinical_notes", "no_subjective"), 0) == \
+        A.check_note_subjective(spark, odd_dir).count()
+    assert audit.get(("lab_status", "lab_results", "no_status"), 0) == A.check_lab_status(spark, odd_dir).count()
+    assert sum(v for (c, _, _), v in audit.items() if c == "text_lengths") == A.check_text_lengths(spark, odd_dir).count()
+    assert sum(v for (c, _, _), v in audit.items() if c == "enum_domains") == A.check_enum_domains(spark, odd_dir).count()
