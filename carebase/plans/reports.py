@@ -201,8 +201,8 @@ def delete_guard(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every department and doctor, whether deleting it would be refused because
     other rows still reference it, and how many rows block it."""
     st = Store(spark, base_dir)
-    doctors = st.doctors().select("doctor_id", "department_id").dropDuplicates(["doctor_id"])
-    dept_refs = doctors.groupBy("department_id").agg(F.count(F.lit(1)).alias("blocking"))
+    dept_refs = (st.doctors().select("doctor_id", "department_id").distinct()
+                 .groupBy("department_id").agg(F.count(F.lit(1)).alias("blocking")))
     depts = (st.departments().select("department_id").distinct()
              .join(dept_refs, "department_id", "left")
              .select(F.lit("departments").alias("table_name"),
@@ -212,7 +212,7 @@ def delete_guard(spark: SparkSession, base_dir: str) -> DataFrame:
                 ("treatment_records", "treatment_id"), ("lab_results", "lab_id")]
     refs = None
     for table, key in children:
-        part = (st.raw(table).select(key, "doctor_id").dropDuplicates([key])
+        part = (st.raw(table).select(key, "doctor_id").distinct()
                 .groupBy("doctor_id").agg(F.count(F.lit(1)).alias("n")))
         refs = part if refs is None else refs.unionByName(part)
     doc_refs = refs.groupBy("doctor_id").agg(F.sum("n").alias("blocking"))
