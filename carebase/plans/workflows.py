@@ -678,3 +678,14 @@ def register(requests: DataFrame, patients: DataFrame, as_of: str) -> Applied:
         "phone", "email", "address", "blood_type", "insurance_provider",
         F.lit(as_of).cast("date").alias("registration_date"))
     return Applied(_ledger(req), {"patients": patients.unionByName(new_rows), "new_patients": new_rows})
+
+
+def register_patients(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Outcome of every patient registration made outside a transaction, in request
+    order: invalid_patient, duplicate_patient, or accepted with the new patient row
+    appended to patients."""
+    st = Store(spark, base_dir)
+    req = st.calls("register_patient", standalone=True).select("request_seq", "registration.*")
+    applied = register(req, st.raw("patients"), as_of)
+    return applied.outcomes.join(req.select("request_seq", "patient_id"), "request_seq").select(
+        "request_seq", "outcome", "reason", "patient_id")

@@ -63,7 +63,7 @@ CALL_ARGUMENTS = {
 }
 
 RAW_SCHEMAS["procedure_calls"] = T.StructType(
-    [T.StructField("request_seq", L, True), T.StructField("submitted_at", T.TimestampType(), True),
+    [T.StructField("request_seq", L, True), T.StructField("submitted_at", T.TimestampNTZType(), True),
      T.StructField("txn_id", L, True), T.StructField("call", S, True),
      T.StructField("savepoint_name", S, True)]
     + [T.StructField(name, st, True) for name, st in CALL_ARGUMENTS.items()]
@@ -135,10 +135,6 @@ UNIQUE_COLUMNS = [("departments", "department_name"), ("doctors", "email"), ("pa
 # Statuses of a visit that hold its doctor's time slot.
 SLOT_HOLDING_STATUSES = ["Scheduled", "Completed"]
 
-# Decimal bound of an amount stored as decimal(8,2).
-MONEY_LIMIT = 10 ** 6
-
-
 @dataclass(frozen=True)
 class Relationship:
     child: str

@@ -400,3 +400,23 @@ def rekey(base: str) -> set[tuple]:
             if r["patient_id"] in mapping:
                 out.add((t, str(r[k]), r["patient_id"], mapping[r["patient_id"]]))
     return out
+
+
+def register(base: str, as_of: date) -> dict[int, tuple]:
+    patients = {r["patient_id"] for r in rows(base, "patients")}
+    out = {}
+    for c in calls(base):
+        if c["call"] != "register_patient" or c["txn_id"] is not None:
+            continue
+        r = args(c, "registration")
+        bad = (r["patient_id"] is None or r["first_name"] is None or r["last_name"] is None
+               or r["date_of_birth"] is None or canon(r["gender"], ["Male", "Female"]) is None
+               or r["date_of_birth"] > as_of)
+        if bad:
+            out[c["request_seq"]] = ("rejected", "invalid_patient", r["patient_id"])
+        elif r["patient_id"] in patients:
+            out[c["request_seq"]] = ("rejected", "duplicate_patient", r["patient_id"])
+        else:
+            patients.add(r["patient_id"])
+            out[c["request_seq"]] = ("accepted", None, r["patient_id"])
+    return out

@@ -109,3 +109,18 @@ def test_rekey_follows_chained_email_groups(spark, request, which):
     got = {(r.table_name, r.row_key, r.old_patient_id, r.new_patient_id)
            for r in W.rekey_patients(spark, base).collect()}
     assert got == brute.rekey(base)
+
+
+@pytest.mark.parametrize("which", BASES)
+def test_transaction_outcomes_match_reference_sql(spark, request, which):
+    from carebase.plans.reference_sql import reference_sql
+    from tests.oracle import assert_same, duck
+    base = request.getfixturevalue(which)
+    assert_same(W.transaction_outcomes(spark, base), duck(base), reference_sql("transaction_outcomes"))
+
+
+@pytest.mark.parametrize("which", BASES)
+def test_registrations_match_sequential_replay(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = {r.request_seq: (r.outcome, r.reason, r.patient_id) for r in W.register_patients(spark, base).collect()}
+    assert got == brute.register(base, AS_OF)
