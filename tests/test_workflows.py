@@ -124,3 +124,21 @@ def test_registrations_match_sequential_replay(spark, request, which):
     base = request.getfixturevalue(which)
     got = {r.request_seq: (r.outcome, r.reason, r.patient_id) for r in W.register_patients(spark, base).collect()}
     assert got == brute.register(base, AS_OF)
+
+
+@pytest.mark.parametrize("name", ["book_appointments", "complete_visits", "replay_savepoints", "purge_patients",
+                                  "register_patients"])
+@pytest.mark.parametrize("which", BASES)
+def test_workflow_matches_reference_sql(spark, request, which, name):
+    from carebase.plans.reference_sql import reference_sql
+    from tests.oracle import assert_same, duck
+    base = request.getfixturevalue(which)
+    assert_same(getattr(W, name)(spark, base), duck(base), reference_sql(name))
+
+
+def test_clustered_layout_matches_reference_sql(spark, sf001, tmp_path):
+    from carebase.plans.layout import write_clustered_tables
+    from carebase.plans.reference_sql import reference_sql
+    from tests.oracle import assert_same, duck
+    assert_same(write_clustered_tables(spark, sf001, str(tmp_path / "layout")), duck(sf001),
+                reference_sql("write_clustered_tables"))
