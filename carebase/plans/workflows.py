@@ -105,6 +105,8 @@ def book(requests: DataFrame, appointments: DataFrame, patient_keys: DataFrame,
         ("invalid", F.col("appointment_date").isNull() | F.col("slot_time").isNull()),
         ("slot_taken", F.col("_held")),
     ]))
+    # Materialise the validated requests once: the steps below read them three times.
+    req = cut_lineage(req.drop("_known_patient", "_known_doctor", "_held"))
     # Among requests still valid, the earliest per slot wins; found by a
     # per-slot minimum joined back on the unique request_seq, so a contested
     # slot never gathers its requests into one task.
@@ -167,6 +169,7 @@ def complete(requests: DataFrame, appointments: DataFrame, billing: DataFrame, a
         ("invalid_method", F.col("method").isNull()),
         ("unknown_appointment", F.col("appointment_id").isNull() | F.col("_known").isNull()),
     ]))
+    req = cut_lineage(req.drop("_known"))
     ok = req.filter(F.col("reason").isNull())
     existing = billing.groupBy("appointment_id").agg(F.min("bill_id").alias("_existing"))
     per_visit = (ok.groupBy("appointment_id")
