@@ -63,6 +63,13 @@ def _flag_known(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataF
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
+def _touched(df: DataFrame, requests: DataFrame, on: list[str], request_cols: list[str] | None = None) -> DataFrame:
+    """The rows of ``df`` whose ``on`` columns match a request: a large table is
+    narrowed to the keys a batch touches before anything aggregates it."""
+    keys = requests.select(*[F.col(r).alias(c) for c, r in zip(on, request_cols or on)]).dropna().distinct()
+    return df.join(keys, on, "left_semi")
+
+
 def _max_or_zero(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(column), F.lit(0)).alias("_base"))
 
@@ -97,7 +104,7 @@ def book(requests: DataFrame, appointments: DataFrame, patient_keys: DataFrame,
     req = requests.withColumn("slot_time", clock_time("appointment_time"))
     req = _flag_known(req, "patient_id", patient_keys, "_known_patient")
     req = _flag_known(req, "doctor_id", doctor_keys, "_known_doctor")
-    held = held_slots(appointments).withColumn("_held", F.lit(True))
+    held = held_slots(_touched(appointments, req, ["doctor_id", "appointment_date"])).withColumn("_held", F.lit(True))
     req = req.join(held, SLOT, "left").withColumn("_held", F.coalesce("_held", F.lit(False)))
     req = req.withColumn("reason", _first_reason([
         ("unknown_patient", ~F.col("_known_patient")),
@@ -161,7 +168,8 @@ def complete(requests: DataFrame, appointments: DataFrame, billing: DataFrame, a
     request order. The visit's last accepted request sets amount, method,
     status Pending and billing date.
     """
-    appt_patient = one_per_key(appointments.select("appointment_id", "patient_id"), "appointment_id")
+    appt_patient = one_per_key(_touched(appointments.select("appointment_id", "patient_id"), requests,
+                                        ["appointment_id"]), "appointment_id")
     req = (requests.withColumn("method", canon_enum("payment_method", PAYMENT_METHODS))
            .join(appt_patient.withColumn("_known", F.lit(True)), "appointment_id", "left"))
     req = req.withColumn("reason", _first_reason([
@@ -171,7 +179,8 @@ def complete(requests: DataFrame, appointments: DataFrame, billing: DataFrame, a
     ]))
     req = cut_lineage(req.drop("_known"))
     ok = req.filter(F.col("reason").isNull())
-    existing = billing.groupBy("appointment_id").agg(F.min("bill_id").alias("_existing"))
+    existing = (_touched(billing, ok, ["appointment_id"])
+                .groupBy("appointment_id").agg(F.min("bill_id").alias("_existing")))
     per_visit = (ok.groupBy("appointment_id")
                  .agg(F.min("request_seq").alias("_first"),
                       F.max_by(F.struct("amount_eur", "method", "request_seq"), "request_seq").alias("_last"))
@@ -251,7 +260,8 @@ def save_notes(requests: DataFrame, appointments: DataFrame, notes: DataFrame, a
     document and visit date; patient and doctor come from the stored note if
     there is one, else from the appointment.
     """
-    appt = one_per_key(appointments.select("appointment_id", "patient_id", "doctor_id"), "appointment_id")
+    appt = one_per_key(_touched(appointments.select("appointment_id", "patient_id", "doctor_id"), requests,
+                                ["appointment_id"]), "appointment_id")
     req = requests.join(appt.select("appointment_id").withColumn("_known", F.lit(True)), "appointment_id", "left")
     req = req.withColumn("reason", _first_reason([
         ("unknown_appointment", F.col("appointment_id").isNull() | F.col("_known").isNull()),
@@ -262,8 +272,8 @@ def save_notes(requests: DataFrame, appointments: DataFrame, notes: DataFrame, a
             .agg(F.max_by(F.struct(*[c for c in req.columns if c not in ("note_id", "reason", "_known")]),
                           "request_seq").alias("_r"))
             .select("note_id", "_r.*"))
-    stored = (latest_per_key(notes.select("note_id", "visit_date", "document", "patient_id", "doctor_id"),
-                             "note_id", ["visit_date", "document"])
+    stored = (latest_per_key(_touched(notes.select("note_id", "visit_date", "document", "patient_id", "doctor_id"),
+                                      last, ["note_id"]), "note_id", ["visit_date", "document"])
               .select("note_id", F.col("patient_id").alias("_sp"), F.col("doctor_id").alias("_sd")))
     doc = note_document(F.col("subjective"), F.col("blood_pressure"), F.col("heart_rate_bpm"),
                         F.col("follow_up_required"), F.col("follow_up_weeks"), F.col("doctor_comment"))
@@ -306,7 +316,8 @@ def save_labs(requests: DataFrame, appointments: DataFrame, labs: DataFrame, as_
     else its first accepted request); the last accepted request sets test type,
     date, status, findings and results.
     """
-    appt = one_per_key(appointments.select("appointment_id", "patient_id", "doctor_id"), "appointment_id")
+    appt = one_per_key(_touched(appointments.select("appointment_id", "patient_id", "doctor_id"), requests,
+                                ["appointment_id"]), "appointment_id")
     req = (requests.join(appt.select("appointment_id").withColumn("_known", F.lit(True)), "appointment_id", "left")
            .withColumn("_results", J.parse("results_text")))
     req = req.withColumn("reason", _first_reason([
@@ -319,7 +330,8 @@ def save_labs(requests: DataFrame, appointments: DataFrame, labs: DataFrame, as_
     per_lab = ok.groupBy("lab_id").agg(
         F.min_by("appointment_id", "request_seq").alias("_first_appt"),
         F.max_by(F.struct("test_type", "status", "findings", "results_text", "request_seq"), "request_seq").alias("_last"))
-    stored = (latest_per_key(labs.select("lab_id", "test_date", "document", "patient_id", "doctor_id", "appointment_id"),
+    stored = (latest_per_key(_touched(labs.select("lab_id", "test_date", "document", "patient_id", "doctor_id",
+                                                  "appointment_id"), per_lab, ["lab_id"]),
                              "lab_id", ["test_date", "document"])
               .select("lab_id", F.col("patient_id").alias("_sp"), F.col("doctor_id").alias("_sd"),
                       F.col("appointment_id").alias("_sa"), F.lit(True).alias("_stored")))
@@ -369,7 +381,8 @@ def patch_notes(requests: DataFrame, notes: DataFrame) -> Applied:
     object is rejected. Non-NULL fields replace or add that top-level key, the
     latest patch winning; other keys are kept.
     """
-    current = latest_per_key(notes, "note_id", ["visit_date", "document"]).withColumn("_doc", J.parse("document"))
+    current = (latest_per_key(_touched(notes, requests, ["note_id"]), "note_id", ["visit_date", "document"])
+               .withColumn("_doc", J.parse("document")))
     patchable = current.filter(J.is_object("document", "_doc")).select("note_id").withColumn("_ok", F.lit(True))
     req = (requests.join(patchable, "note_id", "left")
            .withColumn("reason", F.when(F.col("_ok").isNull(), F.lit("unknown_or_unreadable_note"))))
@@ -386,8 +399,7 @@ def patch_notes(requests: DataFrame, notes: DataFrame) -> Applied:
                               J.text_at("_new", "$.follow_up_weeks").alias("follow_up_weeks"), "patches")
     rewritten = patched.select(*[F.col(c) for c in notes.columns if c != "document"],
                                J.json_text(F.col("_new")).alias("document")).select(*notes.columns)
-    next_notes = (current.select(*notes.columns).join(rewritten.select("note_id"), "note_id", "left_anti")
-                  .unionByName(rewritten))
+    next_notes = notes.join(rewritten.select("note_id"), "note_id", "left_anti").unionByName(rewritten)
     rejects = req.filter(F.col("reason").isNotNull()).select("request_seq", "note_id", "reason")
     return Applied(outcomes, {"clinical_notes": next_notes, "rejects": rejects, "ledger": _ledger(req)})
 
