@@ -21,12 +21,17 @@ class Store:
     twice with differing columns (each column takes its smallest value).
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, calls: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, calls: DataFrame | None = None,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self._calls = calls
+        self._tables = tables or {}
 
     def raw(self, name: str) -> DataFrame:
+        """A table as stored, or as given to the constructor (a later state of it)."""
+        if name in self._tables:
+            return self._tables[name]
         return read_table(self.spark, self.base_dir, name)
 
     def calls(self, kind: str | None = None, standalone: bool | None = None) -> DataFrame:

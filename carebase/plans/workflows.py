@@ -143,8 +143,9 @@ def _standalone_bookings(st: Store) -> DataFrame:
             .withColumnRenamed("reason", "visit_reason").drop("txn_id"))
 
 
-def apply_bookings(spark: SparkSession, base_dir: str, calls: DataFrame | None = None) -> Applied:
-    st = Store(spark, base_dir, calls)
+def apply_bookings(spark: SparkSession, base_dir: str, calls: DataFrame | None = None,
+                   tables: dict[str, DataFrame] | None = None) -> Applied:
+    st = Store(spark, base_dir, calls, tables)
     return book(_standalone_bookings(st), st.raw("appointments"), _keys(st.raw("patients"), "patient_id"),
                 _keys(st.raw("doctors"), "doctor_id"))
 
@@ -540,7 +541,7 @@ def _taken_earlier(rows: DataFrame, key: list[str], committed: DataFrame) -> Dat
 
 
 def register_and_book_run(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
-                          calls: DataFrame | None = None) -> Applied:
+                          calls: DataFrame | None = None, tables: dict[str, DataFrame] | None = None) -> Applied:
     """Apply every transaction of the call log that registers patients and books visits.
 
     A transaction keeps its changes only if it committed and every call that
@@ -551,7 +552,7 @@ def register_and_book_run(spark: SparkSession, base_dir: str, as_of: str = DEFAU
     earlier, so the outcome is found by rounds that settle transactions in
     commit order; each round is a set of joins over all transactions.
     """
-    st = Store(spark, base_dir, calls)
+    st = Store(spark, base_dir, calls, tables)
     tx = mark_undone(st.calls(standalone=False))
     marker_stats = tx.groupBy("txn_id").agg(
         F.min(F.when(F.col("call") == "commit", F.col("request_seq"))).alias("commit_seq"),
@@ -576,7 +577,7 @@ def register_and_book_run(spark: SparkSession, base_dir: str, as_of: str = DEFAU
     held = held_slots(st.raw("appointments")).withColumn("_held", F.lit(True))
     books = books.join(held, SLOT, "left")
     # Standalone accepted bookings hold their slots from their own position on.
-    standalone = apply_bookings(spark, base_dir, calls)
+    standalone = apply_bookings(spark, base_dir, calls, tables)
     solo = (standalone.tables["new_appointments"].select(
         "doctor_id", "appointment_date", F.col("appointment_time").alias("slot_time"), "appointment_id")
         .join(standalone.outcomes.select("appointment_id", F.col("request_seq").alias("_solo_seq")), "appointment_id")
