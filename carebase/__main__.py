@@ -6,7 +6,8 @@
     python -m carebase run upcoming_appointments --input /data/extract --param doctor_id=7 --param as_of=2026-07-01
 
 Parameters are passed as ``name=value``; integers and comma-separated lists are
-recognised. ``--output`` writes the result as Parquet (overwriting).
+recognised. ``--output`` writes the result as a new version of table ``<job>``
+under that folder (read it back with ``carebase.sources.read_latest``).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import sys
 
 from carebase.catalog import JOBS
 from carebase.session import build_session
+from carebase.sources.sinks import new_run_id, write_version
 
 
 def _value(text: str):
@@ -35,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--input", required=True, help="folder holding <table>.parquet for every table")
-    run.add_argument("--output", help="write the result here as Parquet")
+    run.add_argument("--output", help="write the result as a new version under this folder")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     run.add_argument("--master", help="Spark master, e.g. local[8]; leave unset under spark-submit")
@@ -51,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"carebase-{args.job}", master=args.master)
     result = JOBS[args.job](spark, args.input, **{k: _value(v) for k, v in params.items()})
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        print(write_version(result, args.output, args.job, new_run_id()))
     if args.show:
         result.show(args.show, truncate=False)
     if not args.output and not args.show:

@@ -1,8 +1,8 @@
 """Set-oriented changes to tables: insert, upsert, update, delete, cascades.
 
 Parquet tables are immutable, so every operator returns the table's next state
-as a DataFrame; writing it (to a new location, or over the old one once
-nothing reads it) is the caller's choice. Batches of change requests carry a
+as a DataFrame; writing it as a new version (``reload_table``) is the caller's
+choice. Batches of change requests carry a
 sequence column, and each operator gives the same result as applying the
 requests one at a time in that order.
 """
@@ -152,9 +152,12 @@ def filter_atomic_groups(changes: DataFrame, group: str, ok: str, committed: Dat
     return changes.join(clean, group, "left_semi").join(committed.select(group), group, "left_semi")
 
 
-def reload_table(df: DataFrame, path: str) -> None:
-    """Replace a stored table's contents; running it again gives the same table."""
-    df.write.mode("overwrite").parquet(path)
+def reload_table(df: DataFrame, root: str, table: str) -> str:
+    """Replace what readers of ``table`` under ``root`` see with ``df``: a new
+    version is written and recorded, earlier versions stay untouched. Running
+    it again gives the same table. Returns the folder written."""
+    from carebase.sources.sinks import new_run_id, write_version
+    return write_version(df, root, table, new_run_id())
 
 
 def query_view(df: DataFrame, name: str) -> DataFrame:

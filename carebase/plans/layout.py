@@ -20,7 +20,7 @@ from carebase.plans.reports import patient_profile
 from carebase.plans.store import Store, with_doc
 from carebase.operators.ranking import top_k_per_group
 from carebase.session import scratch_path
-from carebase.sources.sinks import write_table
+from carebase.sources.sinks import new_run_id, write_version
 
 # Table -> (partition column and how to derive it, sort columns inside files).
 LAYOUTS = {
@@ -32,25 +32,30 @@ LAYOUTS = {
 }
 
 
-def write_clustered(df: DataFrame, path: str, partition_col: str, sort_cols: list[str]) -> None:
+def write_clustered(df: DataFrame, root: str, table: str, run_id: str, partition_col: str,
+                    sort_cols: list[str]) -> str:
     """Range-partition on (partition column, sort columns) so every task writes a
-    contiguous, balanced slice into few folders, then sort inside each file."""
+    contiguous, balanced slice into few folders, then sort inside each file.
+    Writes a new version of ``table`` under ``root`` and returns its folder."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, partition_col, *sort_cols)
-    write_table(ordered, path, partition_by=[partition_col], sort_within=[partition_col, *sort_cols])
+    return write_version(ordered, root, table, run_id, partition_by=[partition_col],
+                         sort_within=[partition_col, *sort_cols])
 
 
 def write_clustered_tables(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite appointments, lab results and notes in their clustered layouts
-    (overwriting a previous run) and report the rows written per partition."""
+    """Rewrite appointments, lab results and notes in their clustered layouts as
+    a new version under ``output_dir`` (which readers then see instead of the
+    previous run) and report the rows written per partition."""
     out = (output_dir or scratch_path(spark, "clustered")).rstrip("/")
     st = Store(spark, base_dir)
+    run_id = new_run_id()
     reports = []
     for table, (part_col, derive, sort_cols) in LAYOUTS.items():
         df = st.raw(table)
         df = df.withColumn(part_col, derive(df))
-        write_clustered(df, f"{out}/{table}", part_col, sort_cols)
-        written = spark.read.option("basePath", f"{out}/{table}").parquet(f"{out}/{table}")
+        folder = write_clustered(df, out, table, run_id, part_col, sort_cols)
+        written = spark.read.option("basePath", folder).parquet(folder)
         reports.append(written.groupBy(F.col(part_col).cast("string").alias("partition_value"))
                        .agg(F.count(F.lit(1)).alias("rows"))
                        .select(F.lit(table).alias("table_name"), "partition_value", "rows"))

@@ -17,6 +17,7 @@ def test_every_job_takes_spark_and_a_folder():
 def test_command_line_runs_a_report(spark, sf0001, tmp_path, capsys):
     out = str(tmp_path / "top")
     assert main(["run", "top_departments", "--input", sf0001, "--output", out, "--param", "k=5"]) == 0
-    assert spark.read.parquet(out).count() == 5
+    from carebase.sources.sinks import read_latest
+    assert read_latest(spark, out, "top_departments").count() == 5
     assert main(["list"]) == 0
     assert "top_departments(k)" in capsys.readouterr().out

@@ -106,10 +106,12 @@ def test_named_view_and_reload(spark, tmp_path):
     df = spark.createDataFrame([(1, date(2026, 7, 1))], "id long, d date")
     C.query_view(df, "carebase_view_test")
     assert spark.sql("SELECT count(*) AS n FROM carebase_view_test").first().n == 1
-    path = str(tmp_path / "t")
-    C.reload_table(df, path)
-    C.reload_table(df, path)
-    assert spark.read.parquet(path).count() == 1
+    from carebase.sources.sinks import read_latest
+    root = str(tmp_path / "store")
+    first = C.reload_table(df, root, "t")
+    second = C.reload_table(df.union(df), root, "t")
+    assert first != second and spark.read.parquet(first).count() == 1
+    assert read_latest(spark, root, "t").count() == 2
 
 
 def test_running_total_carries_across_ranges(spark):
