@@ -32,18 +32,16 @@ def consecutive_numbers(df: DataFrame, order_col: str, out_col: str,
 
     A single global ``row_number`` would run in one task. Instead rows fall into
     fixed ranges of the ordering key; each range is numbered by its own task,
-    and a running total over the per-range counts (one small row per range)
-    gives each range its offset. No range holds more than ``bucket_width``
-    rows because the key is unique.
+    and each range's offset is the running total of the sizes of the ranges
+    before it, itself computed over ranges of ranges, so no step gathers more
+    than one range's rows even when the key is sparse. No range holds more
+    than ``bucket_width`` rows because the key is unique.
     """
-    bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).alias("_bucket")
+    bucket = F.floor(F.col(order_col) / F.lit(bucket_width))
     tagged = df.withColumn("_bucket", bucket)
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_bucket", "_offset")
+    offsets = (running_total(counts, [], ["_bucket"], "_n", "_through", bucket_width=bucket_width)
+               .select("_bucket", (F.col("_through") - F.col("_n")).alias("_offset")))
     within = Window.partitionBy("_bucket").orderBy(order_col)
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (tagged.join(offsets, "_bucket")
@@ -59,16 +57,17 @@ def running_total(df: DataFrame, group: list[str], order: list[str], value: str,
     Rows fall into fixed ranges of the first order column; each (group, range)
     is summed by its own window, and the totals of earlier ranges of the group,
     one small row per range, are carried in. A group of any size is thus
-    spread over many tasks.
+    spread over many tasks; with no group columns the carried totals are one
+    row per range.
     """
-    bucket = F.floor(F.col(order[0]) / F.lit(bucket_width))
-    tagged = df.withColumn("_bucket", bucket)
-    totals = tagged.groupBy(*group, "_bucket").agg(F.sum(value).alias("_t"))
+    rng = F.floor(F.col(order[0]) / F.lit(bucket_width))
+    tagged = df.withColumn("_range", rng)
+    totals = tagged.groupBy(*group, "_range").agg(F.sum(value).alias("_t"))
     carried = totals.withColumn(
-        "_carry", F.coalesce(F.sum("_t").over(Window.partitionBy(*group).orderBy("_bucket")
+        "_carry", F.coalesce(F.sum("_t").over(Window.partitionBy(*group).orderBy("_range")
                                               .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select(*group, "_bucket", "_carry")
-    within = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (tagged.join(carried, [*group, "_bucket"])
+    ).select(*group, "_range", "_carry")
+    within = Window.partitionBy(*group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (tagged.join(carried, [*group, "_range"])
             .withColumn(out, F.col("_carry") + F.sum(value).over(within))
-            .drop("_bucket", "_carry"))
+            .drop("_range", "_carry"))

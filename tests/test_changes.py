@@ -120,3 +120,10 @@ def test_running_total_carries_across_ranges(spark):
     from carebase.operators.ranking import running_total
     got = {(r.g, r.seq): r.total for r in running_total(df, ["g"], ["seq"], "v", "total", bucket_width=1000).collect()}
     assert got == {(1, 1): 1, (1, 5): 0, (1, 2000): 1, (1, 2500): 2, (1, 9999): 0, (2, 3): 4}
+
+
+def test_numbering_handles_sparse_keys(spark):
+    seqs = [7, 10 ** 12, 3 * 10 ** 15, 2 ** 40 + 5, 12, 999_999_999_999_999]
+    rows = spark.createDataFrame([(s,) for s in seqs], "seq long")
+    got = [r.n for r in consecutive_numbers(rows, "seq", "n", start=1, bucket_width=8).orderBy("seq").collect()]
+    assert got == [1, 2, 3, 4, 5, 6]
