@@ -21,11 +21,19 @@ from carebase.functions.text import col_of
 # A valid JSON text is an object exactly when its first non-blank character is "{".
 _OBJECT_START = r"^[ \t\n\r]*\{"
 _DIGITS = r"^[0-9]+$"
+_END_MARK = "end of document"
 
 
 def parse(text: str | Column) -> Column:
-    """Parse JSON text to VARIANT; NULL for NULL or invalid text."""
-    return F.try_parse_json(col_of(text))
+    """Parse JSON text to VARIANT; NULL for NULL or invalid text.
+
+    Spark's parser ignores whatever follows the first value. Reading the text
+    as the first of two array elements, the second being a known end mark, makes
+    any such rest show.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(f',"{_END_MARK}"]')))
+    complete = F.try_variant_get(framed, "$[1]", "string") == _END_MARK
+    return F.when(complete, F.variant_get(framed, "$[0]", "variant"))
 
 
 def is_object(text: str | Column, parsed: str | Column) -> Column:
@@ -53,12 +61,13 @@ def value_text(value: Column) -> Column:
     """Text of a VARIANT value, with numbers in JSON spelling.
 
     VARIANT keeps a number with a fraction as an exact decimal and drops
-    trailing zeros (10.0 becomes 10), so such numbers are written through
-    their double form, which keeps the fraction (10.0, 15.8).
+    trailing zeros (10.0 becomes 10), so a short decimal without a fraction gets
+    its zero back. Integers too long for a bigint are decimals as well; they have
+    more than 18 digits and stay as they are.
     """
     as_text = F.try_variant_get(value, "$", "string")
-    fractional = kind(value).startswith("DECIMAL")
-    return F.when(fractional, F.try_variant_get(value, "$", "double").cast("string")).otherwise(as_text)
+    lost_zero = kind(value).startswith("DECIMAL") & as_text.rlike(r"^-?[0-9]{1,18}$")
+    return F.when(lost_zero, F.concat(as_text, F.lit(".0"))).otherwise(as_text)
 
 
 def kind(value: Column) -> Column:
@@ -71,17 +80,17 @@ def is_integer_kind(value: Column) -> Column:
     return kind(value).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def integer_at(doc: str | Column, path: str, allow_negative: bool = True) -> Column:
-    """An int read from ``path`` when the value is a JSON integer or a string of
-    digits only; NULL otherwise (decimals, other text, null, out of int range)."""
+def integer_at(doc: str | Column, path: str, allow_negative: bool = True, to: str = "int") -> Column:
+    """An integer read from ``path`` when the value is a JSON integer or a string of
+    digits only; NULL otherwise (decimals, other text, null, out of range). ``to``
+    is the width of the column it is for: int or bigint."""
     value = node(doc, path)
     as_text = F.try_variant_get(value, "$", "string")
     from_integer = F.try_variant_get(value, "$", "bigint")
     if not allow_negative:
         from_integer = F.when(from_integer >= 0, from_integer)
-    from_digits = F.when(as_text.rlike(_DIGITS), as_text).try_cast("int")
-    return (F.when(is_integer_kind(value), F.when(from_integer.between(-(2 ** 31), 2 ** 31 - 1),
-                                                  from_integer.cast("int")))
+    from_digits = F.when(as_text.rlike(_DIGITS), as_text).try_cast(to)
+    return (F.when(is_integer_kind(value), from_integer.try_cast(to))
             .when(kind(value) == "STRING", from_digits))
 
 

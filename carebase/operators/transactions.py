@@ -64,11 +64,11 @@ def outcomes(calls: DataFrame, txn: str = "txn_id", seq: str = "request_seq", ki
 
 def effective_calls(calls: DataFrame, txn: str = "txn_id", seq: str = "request_seq", kind: str = "call",
                     name: str = "savepoint_name") -> DataFrame:
-    """The calls that take effect: standalone calls, and non-marker calls of
+    """The calls that take effect, markers left out: standalone calls, and calls of
     committed transactions that no rollback to a savepoint undid."""
     committed = outcomes(calls, txn, seq, kind, name).filter(F.col("outcome") == "committed").select(txn)
-    marked = mark_undone(calls, txn, seq, kind, name)
+    marked = mark_undone(calls, txn, seq, kind, name).filter(~F.col(kind).isin(*MARKERS))
     standalone = marked.filter(F.col(txn).isNull())
-    kept = (marked.filter(F.col(txn).isNotNull() & ~F.col(kind).isin(*MARKERS) & ~F.col("undone"))
+    kept = (marked.filter(F.col(txn).isNotNull() & ~F.col("undone"))
             .join(committed, txn, "left_semi"))
     return standalone.unionByName(kept).drop("undone")

@@ -1,13 +1,10 @@
 """Approximate dashboards for very large histories.
 
-Distinct counts use HyperLogLog sketches (``hll_sketch_agg``): one compact
-binary buffer per group that merges map-side, never holds the distinct values,
-and can be stored and unioned later (``hll_union_agg``) to roll daily sketches
-up into any period. With 2^16 buckets the relative standard error is about
-0.4%. Small groups, where a
-relative error is most visible, are recounted exactly: a group whose sketch
-estimate is at most ``exact_below`` gets an exact distinct count, computed
-only over the rows of those small groups. Percentiles use the Greenwald-Khanna
+Distinct counts use theta sketches (``theta_sketch_agg``): one compact binary
+buffer per group that merges map-side, never holds more than 2^16 hashed
+values, and can be stored and unioned later to roll daily sketches up into any
+period. Up to that many distinct values the count is exact; beyond it the
+relative standard error is about 0.4%. Percentiles use the Greenwald-Khanna
 summary behind ``percentile_approx``, which returns values that occur in the
 data with a bounded rank error.
 """
@@ -22,26 +19,12 @@ from carebase.plans.store import Store, bill_revenue, with_doc
 from carebase.schema import TOTAL
 
 LG_K = 16
-EXACT_BELOW = 1000
 
 
-def distinct_estimates(df: DataFrame, group: list[str], columns: dict[str, str], lg_k: int = LG_K,
-                       exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group and for each ``out -> column``, the approximate count of distinct
-    non-NULL values, exact for groups whose estimate is at most ``exact_below``.
-
-    One sketch aggregation covers every column; the exact recount reads only
-    the rows of the small groups.
-    """
-    approx = df.groupBy(*group).agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).alias(f"_est_{o}")
-                                      for o, c in columns.items()])
-    out = approx
-    for o, c in columns.items():
-        small = approx.filter(F.col(f"_est_{o}") <= exact_below).select(*group)
-        exact = (df.select(*group, c).filter(F.col(c).isNotNull()).join(small, group, "left_semi").distinct()
-                 .groupBy(*group).agg(F.count(F.lit(1)).alias(f"_exact_{o}")))
-        out = out.join(exact, group, "left")
-    return out.select(*group, *[F.coalesce(f"_exact_{o}", f"_est_{o}").cast("bigint").alias(o) for o in columns])
+def distinct_estimates(df: DataFrame, group: list[str], columns: dict[str, str], lg_k: int = LG_K) -> DataFrame:
+    """Per group and for each ``out -> column``, the approximate count of distinct non-NULL values."""
+    return df.groupBy(*group).agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_k)).cast("bigint").alias(o)
+                                    for o, c in columns.items()])
 
 
 def approx_department_performance(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,7 +63,7 @@ def approx_heart_rate_percentiles(spark: SparkSession, base_dir: str, accuracy:
     and their approximate 50th, 90th and 99th percentiles."""
     notes = with_doc(Store(spark, base_dir).current_notes())
     readings = (notes.select(F.date_format("visit_date", "yyyy-MM").alias("month"),
-                             J.integer_at("doc", "$.vitals.heart_rate_bpm", allow_negative=False).alias("hr"))
+                             J.integer_at("doc", "$.vitals.heart_rate_bpm", allow_negative=False, to="bigint").alias("hr"))
                 .filter(F.col("hr").isNotNull()))
     pct = F.percentile_approx("hr", [0.5, 0.9, 0.99], accuracy)
     return (readings.groupBy("month").agg(F.count(F.lit(1)).alias("readings"), pct.alias("_p"))

@@ -442,10 +442,11 @@ def heart_rate_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     usable readings (non-negative integers or digit strings)."""
     notes = with_doc(Store(spark, base_dir).current_notes())
     present = J.is_object("document", "doc") & J.has_key("doc", "$.vitals.heart_rate_bpm")
-    value = J.integer_at("doc", "$.vitals.heart_rate_bpm", allow_negative=False)
+    value = J.integer_at("doc", "$.vitals.heart_rate_bpm", allow_negative=False, to="bigint")
     return notes.agg(
         F.count_if(present).alias("notes_with_heart_rate"),
-        F.round(F.avg(value.cast("decimal(20,0)")), 1).cast("decimal(10,1)").alias("average_heart_rate"),
+        F.round(F.sum(value.cast("decimal(20,0)")).cast("decimal(25,0)") / F.count(value).cast("decimal(12,0)"), 1)
+        .try_cast("decimal(10,1)").alias("average_heart_rate"),
         F.min(value).cast("bigint").alias("min_heart_rate"),
         F.max(value).cast("bigint").alias("max_heart_rate"),
     )

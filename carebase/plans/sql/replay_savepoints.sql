@@ -9,7 +9,8 @@ undone AS (SELECT DISTINCT x.request_seq FROM c x JOIN sp ON sp.txn_id = x.txn_i
 t AS (SELECT txn_id, min(request_seq) FILTER (WHERE call = 'commit') AS cm,
              min(request_seq) FILTER (WHERE call = 'rollback') AS rb FROM c WHERE txn_id IS NOT NULL GROUP BY 1),
 ok AS (SELECT txn_id FROM t WHERE cm IS NOT NULL AND (rb IS NULL OR rb > cm))
-SELECT request_seq, txn_id, call, submitted_at FROM c WHERE txn_id IS NULL
+SELECT request_seq, txn_id, call, submitted_at FROM c
+WHERE txn_id IS NULL AND call NOT IN ('savepoint', 'rollback_to', 'commit', 'rollback')
 UNION ALL
 SELECT request_seq, txn_id, call, submitted_at FROM c
 WHERE txn_id IN (SELECT txn_id FROM ok) AND call NOT IN ('savepoint', 'rollback_to', 'commit', 'rollback')

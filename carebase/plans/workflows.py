@@ -21,21 +21,37 @@ from pyspark.sql import functions as F
 from carebase.functions import documents as J
 from carebase.functions.text import canon_enum, clock_time, folded, status_is
 from carebase.operators.dedupe import latest_per_key, one_per_key
+from carebase.operators.integrity import duplicate_keys, orphans
 from carebase.operators.ranking import consecutive_numbers
 from carebase.operators.transactions import mark_undone, MARKERS
 from carebase.plans.store import Store
 from carebase.schema import (DEFAULT_AS_OF, GENDERS, PAYMENT_METHODS, RAW_SCHEMAS,
                              SLOT_HOLDING_STATUSES)
-from carebase.session import cut_lineage
+from carebase.session import cut_lineage, scratch_path
+from carebase.sources.sinks import new_run_id, write_version
 
 SLOT = ["doctor_id", "appointment_date", "slot_time"]
 
 
 @dataclass
 class Applied:
-    """Outcome of applying one kind of call."""
+    """Outcome of applying one kind of call: what the job returns, the next state of the
+    tables, and the rows that it adds or replaces in them."""
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    changes: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def _written(spark: SparkSession, job: str, applied: Applied, output_dir: str | None) -> DataFrame:
+    """Write the changed rows of each table, the rejects and the outcomes as a new version
+    under ``output_dir`` (a new scratch folder if None), and return the outcomes read back."""
+    out, run_id = output_dir or scratch_path(spark, job), new_run_id()
+    rejects = applied.tables.get("rejects")
+    if rejects is None and "reason" in applied.outcomes.columns:
+        rejects = applied.outcomes.filter(F.col("reason").isNotNull())
+    for name, rows in {**applied.changes, **({"rejects": rejects} if rejects is not None else {})}.items():
+        write_version(rows, out, name, run_id)
+    return spark.read.parquet(write_version(applied.outcomes, out, "outcomes", run_id))
 
 
 def _first_reason(rules: list[tuple[str, Column]]) -> Column:
@@ -135,7 +151,7 @@ def book(requests: DataFrame, appointments: DataFrame, patient_keys: DataFrame,
         F.col("slot_time").alias("appointment_time"), F.lit("Scheduled").alias("status"),
         F.col("visit_reason").alias("reason"))
     return Applied(outcomes, {"new_appointments": new_rows,
-                              "appointments": appointments.unionByName(new_rows)})
+                              "appointments": appointments.unionByName(new_rows)}, {"appointments": new_rows})
 
 
 def _standalone_bookings(st: Store) -> DataFrame:
@@ -150,9 +166,10 @@ def apply_bookings(spark: SparkSession, base_dir: str, calls: DataFrame | None =
                 _keys(st.raw("doctors"), "doctor_id"))
 
 
-def book_appointments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcome of every standalone booking call, applied in request order."""
-    return apply_bookings(spark, base_dir).outcomes
+def book_appointments(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply every standalone booking call in request order: write the new appointments and
+    the rejects, and return the outcomes."""
+    return _written(spark, "book-appointments", apply_bookings(spark, base_dir), output_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -220,8 +237,11 @@ def complete(requests: DataFrame, appointments: DataFrame, billing: DataFrame, a
         "bill_id", F.col("_appt_patient").alias("patient_id"), "appointment_id",
         F.col("_amount").alias("amount_eur"), F.col("_method").alias("payment_method"),
         F.lit("Pending").alias("payment_status"), as_of_date.alias("billing_date"))
+    changed_bills = next_bills.join(updates.select("bill_id"), "bill_id", "left_semi").select(*billing.columns)
     return Applied(outcomes, {"appointments": next_appts, "billing": next_bills.unionByName(new_bills),
-                              "written_bills": written})
+                              "written_bills": written},
+                   {"appointments": next_appts.join(completed, "appointment_id", "left_semi"),
+                    "billing": changed_bills.unionByName(new_bills)})
 
 
 def apply_completions(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> Applied:
@@ -230,9 +250,11 @@ def apply_completions(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_A
     return complete(req, st.raw("appointments"), st.raw("billing"), as_of)
 
 
-def complete_visits(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Outcome of every standalone visit completion, applied in request order."""
-    return apply_completions(spark, base_dir, as_of).outcomes
+def complete_visits(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                    output_dir: str | None = None) -> DataFrame:
+    """Apply every standalone visit completion in request order: write the changed
+    appointments, the bills and the rejects, and return the outcomes."""
+    return _written(spark, "complete-visits", apply_completions(spark, base_dir, as_of), output_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -253,13 +275,20 @@ def note_document(subjective: Column, blood_pressure: Column, heart_rate: Column
     ))
 
 
+def _with_derived(notes: DataFrame) -> DataFrame:
+    """Note rows with the columns that the collection derives from their documents."""
+    doc = J.parse("document")
+    return notes.withColumns({"follow_up_required": J.flag_at(doc, "$.follow_up_required"),
+                              "heart_rate_bpm": J.integer_at(doc, "$.vitals.heart_rate_bpm")})
+
+
 def save_notes(requests: DataFrame, appointments: DataFrame, notes: DataFrame, as_of: str) -> Applied:
     """Apply note saves (request_seq and the note arguments).
 
     Reasons: unknown_appointment, too_long. The note id is
     note_app_<appointment_id>; the last accepted request per note sets the
-    document and visit date; patient and doctor come from the stored note if
-    there is one, else from the appointment.
+    document and visit date; patient, doctor and appointment come from the
+    stored note if there is one, else from the request's appointment.
     """
     appt = one_per_key(_touched(appointments.select("appointment_id", "patient_id", "doctor_id"), requests,
                                 ["appointment_id"]), "appointment_id")
@@ -273,15 +302,17 @@ def save_notes(requests: DataFrame, appointments: DataFrame, notes: DataFrame, a
             .agg(F.max_by(F.struct(*[c for c in req.columns if c not in ("note_id", "reason", "_known")]),
                           "request_seq").alias("_r"))
             .select("note_id", "_r.*"))
-    stored = (latest_per_key(_touched(notes.select("note_id", "visit_date", "document", "patient_id", "doctor_id"),
+    stored = (latest_per_key(_touched(notes.select("note_id", "visit_date", "document", "patient_id", "doctor_id",
+                                                   "appointment_id"),
                                       last, ["note_id"]), "note_id", ["visit_date", "document"])
-              .select("note_id", F.col("patient_id").alias("_sp"), F.col("doctor_id").alias("_sd")))
+              .select("note_id", F.col("patient_id").alias("_sp"), F.col("doctor_id").alias("_sd"),
+                      F.col("appointment_id").alias("_sa")))
     doc = note_document(F.col("subjective"), F.col("blood_pressure"), F.col("heart_rate_bpm"),
                         F.col("follow_up_required"), F.col("follow_up_weeks"), F.col("doctor_comment"))
     written = (last.join(stored, "note_id", "left").join(appt, "appointment_id", "left")
                .select("note_id", F.coalesce("_sp", "patient_id").alias("patient_id"),
-                       F.coalesce("_sd", "doctor_id").alias("doctor_id"), "appointment_id",
-                       F.lit(as_of).cast("date").alias("visit_date"), doc.alias("_doc"), "request_seq")
+                       F.coalesce("_sd", "doctor_id").alias("doctor_id"),
+                       F.coalesce("_sa", "appointment_id").alias("appointment_id"), F.lit(as_of).cast("date").alias("visit_date"), doc.alias("_doc"), "request_seq")
                .withColumn("document", J.json_text(F.col("_doc"))))
     readback = written.select(
         "note_id", "patient_id", "doctor_id", "appointment_id", "visit_date",
@@ -295,7 +326,7 @@ def save_notes(requests: DataFrame, appointments: DataFrame, notes: DataFrame, a
     next_notes = notes.join(rows.select("note_id"), "note_id", "left_anti").unionByName(rows)
     rejects = req.filter(F.col("reason").isNotNull()).select("request_seq", "note_id", "reason")
     return Applied(readback, {"clinical_notes": next_notes, "written": written.drop("_doc"), "rejects": rejects,
-                              "ledger": _ledger(req)})
+                              "ledger": _ledger(req)}, {"clinical_notes": _with_derived(rows)})
 
 
 def apply_note_saves(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> Applied:
@@ -304,9 +335,11 @@ def apply_note_saves(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS
     return save_notes(req, st.raw("appointments"), st.raw("clinical_notes"), as_of)
 
 
-def save_clinical_notes(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Every note written by standalone note saves, read back from its stored document."""
-    return apply_note_saves(spark, base_dir, as_of).outcomes
+def save_clinical_notes(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                        output_dir: str | None = None) -> DataFrame:
+    """Write the notes of all standalone note saves, and the rejects; return the notes'
+    fields read from their documents."""
+    return _written(spark, "save-clinical-notes", apply_note_saves(spark, base_dir, as_of), output_dir)
 
 
 def save_labs(requests: DataFrame, appointments: DataFrame, labs: DataFrame, as_of: str) -> Applied:
@@ -357,7 +390,8 @@ def save_labs(requests: DataFrame, appointments: DataFrame, labs: DataFrame, as_
                               "lab_status", "findings", "results")
     rejects = req.filter(F.col("reason").isNotNull()).select("request_seq", "lab_id", "reason")
     return Applied(outcomes, {"lab_results": next_labs, "written": written, "rejects": rejects,
-                              "ledger": _ledger(req)})
+                              "ledger": _ledger(req)},
+                   {"lab_results": written.select(*rows.columns, "lab_status")})
 
 
 def apply_lab_saves(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> Applied:
@@ -366,9 +400,10 @@ def apply_lab_saves(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_
     return save_labs(req, st.raw("appointments"), st.raw("lab_results"), as_of)
 
 
-def save_lab_results(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Every lab result written by standalone lab saves."""
-    return apply_lab_saves(spark, base_dir, as_of).outcomes
+def save_lab_results(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                     output_dir: str | None = None) -> DataFrame:
+    """Write the lab results of all standalone lab saves, and the rejects; return the results."""
+    return _written(spark, "save-lab-results", apply_lab_saves(spark, base_dir, as_of), output_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -402,14 +437,16 @@ def patch_notes(requests: DataFrame, notes: DataFrame) -> Applied:
                                J.json_text(F.col("_new")).alias("document")).select(*notes.columns)
     next_notes = notes.join(rewritten.select("note_id"), "note_id", "left_anti").unionByName(rewritten)
     rejects = req.filter(F.col("reason").isNotNull()).select("request_seq", "note_id", "reason")
-    return Applied(outcomes, {"clinical_notes": next_notes, "rejects": rejects, "ledger": _ledger(req)})
+    return Applied(outcomes, {"clinical_notes": next_notes, "rejects": rejects, "ledger": _ledger(req)},
+                   {"clinical_notes": _with_derived(rewritten)})
 
 
-def patch_clinical_notes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Notes changed by standalone patch calls, read back from the patched documents."""
+def patch_clinical_notes(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the notes that standalone patch calls change, and the rejects; return the notes'
+    fields read from the patched documents."""
     st = Store(spark, base_dir)
     req = st.calls("patch_clinical_note", standalone=True).select("request_seq", "note_patch.*")
-    return patch_notes(req, st.raw("clinical_notes")).outcomes
+    return _written(spark, "patch-clinical-notes", patch_notes(req, st.raw("clinical_notes")), output_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -443,7 +480,7 @@ def purge(tables: dict[str, DataFrame], targets: DataFrame) -> Applied:
     for name in CHILD_TABLES:
         nxt[name] = (tables[name].join(t, "patient_id", "left_anti")
                      .join(appt_keys, "appointment_id", "left_anti"))
-    return Applied(outcomes.distinct(), nxt)
+    return Applied(outcomes.distinct(), nxt, nxt)
 
 
 def apply_purges(spark: SparkSession, base_dir: str) -> Applied:
@@ -453,9 +490,10 @@ def apply_purges(spark: SparkSession, base_dir: str) -> Applied:
     return purge(tables, targets)
 
 
-def purge_patients(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every row removed by the purge calls, by table and row key."""
-    return apply_purges(spark, base_dir).outcomes
+def purge_patients(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all tables without the rows that the purge calls remove, and return these by
+    table and row key."""
+    return _written(spark, "purge-patients", apply_purges(spark, base_dir), output_dir)
 
 
 def email_groups(patients: DataFrame) -> DataFrame:
@@ -493,7 +531,17 @@ def rekey(tables: dict[str, DataFrame]) -> Applied:
         nxt[name] = (df.join(mapping, "patient_id", "left")
                      .withColumn("patient_id", F.coalesce("new_patient_id", "patient_id")).select(*df.columns))
     nxt["patients"] = tables["patients"].join(mapping, "patient_id", "left_anti")
-    return Applied(outcomes, nxt)
+    return Applied(outcomes, nxt, {**nxt, "key_violations": _key_violations(nxt)})
+
+
+def _key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Repeated patient ids, and child rows whose patient is not there."""
+    repeated = duplicate_keys(tables["patients"], "patients", "patient_id").select("table_name", "row_key", "rule")
+    patients = _keys(tables["patients"], "patient_id", "_parent")
+    for name in ["appointments"] + CHILD_TABLES:
+        repeated = repeated.unionByName(orphans(tables[name], name, FIRST_COLUMN[name], "patient_id", patients).select(
+            "table_name", "row_key", F.lit("unknown_patient").alias("rule")))
+    return repeated
 
 
 def apply_rekey(spark: SparkSession, base_dir: str) -> Applied:
@@ -501,9 +549,10 @@ def apply_rekey(spark: SparkSession, base_dir: str) -> Applied:
     return rekey({n: st.raw(n) for n in ["patients", "appointments"] + CHILD_TABLES})
 
 
-def rekey_patients(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Child rows moved to the surviving patient when patients sharing an email merge."""
-    return apply_rekey(spark, base_dir).outcomes
+def rekey_patients(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge patients that share an email: write all tables with the surviving ids and the key
+    violations that remain, and return the child rows that moved."""
+    return _written(spark, "rekey-patients", apply_rekey(spark, base_dir), output_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -644,12 +693,15 @@ def register_and_book_run(spark: SparkSession, base_dir: str, as_of: str = DEFAU
     new_appts = numbered.select("appointment_id", "patient_id", "doctor_id", "appointment_date",
                                 F.col("slot_time").alias("appointment_time"), F.lit("Scheduled").alias("status"),
                                 "reason")
-    return Applied(outcomes, {"new_patients": new_patients, "new_appointments": new_appts})
+    return Applied(outcomes, {"new_patients": new_patients, "new_appointments": new_appts},
+                   {"patients": new_patients, "appointments": new_appts})
 
 
-def register_and_book(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Outcome of every transaction in the call log."""
-    return register_and_book_run(spark, base_dir, as_of).outcomes
+def register_and_book(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                      output_dir: str | None = None) -> DataFrame:
+    """Write the patients and appointments of committed transactions, and the rejects; return
+    the outcome of every transaction in the call log."""
+    return _written(spark, "register-and-book", register_and_book_run(spark, base_dir, as_of), output_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -693,15 +745,18 @@ def register(requests: DataFrame, patients: DataFrame, as_of: str) -> Applied:
         "patient_id", "first_name", "last_name", "date_of_birth", canon_enum("gender", GENDERS).alias("gender"),
         "phone", "email", "address", "blood_type", "insurance_provider",
         F.lit(as_of).cast("date").alias("registration_date"))
-    return Applied(_ledger(req), {"patients": patients.unionByName(new_rows), "new_patients": new_rows})
+    return Applied(_ledger(req), {"patients": patients.unionByName(new_rows), "new_patients": new_rows},
+                   {"patients": new_rows})
 
 
-def register_patients(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def register_patients(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                      output_dir: str | None = None) -> DataFrame:
     """Outcome of every patient registration made outside a transaction, in request
     order: invalid_patient, duplicate_patient, or accepted with the new patient row
     appended to patients."""
     st = Store(spark, base_dir)
     req = st.calls("register_patient", standalone=True).select("request_seq", "registration.*")
     applied = register(req, st.raw("patients"), as_of)
-    return applied.outcomes.join(req.select("request_seq", "patient_id"), "request_seq").select(
+    applied.outcomes = applied.outcomes.join(req.select("request_seq", "patient_id"), "request_seq").select(
         "request_seq", "outcome", "reason", "patient_id")
+    return _written(spark, "register-patients", applied, output_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebase.schema import RAW_SCHEMAS
+from carebase.session import apply_defaults
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -19,7 +20,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one raw table with its declared schema."""
+    """Scan one raw table with its declared schema, in a session that has the settings jobs rely on."""
+    apply_defaults(spark)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
