@@ -65,14 +65,17 @@ class Formats:
 def learn_formats(examples: dict[str, list[str]], ordinary: list[str]) -> Formats | None:
     """Learn automata from half of the examples; the margin comes from the other half.
 
-    It is above what all held-out ordinary strings reach, and never under 0.
+    Nineteen in twenty held-out credentials reach it, and as many ordinary
+    strings, among which credentials may hide, stay below it.
     """
     examples = {kind: values for kind, values in examples.items() if len(values) >= 20}
     if not examples or len(ordinary) < 20:
         return None
-    formats = Formats({kind: Automaton.learn(values) for kind, values in sorted(examples.items())},
+    formats = Formats({kind: Automaton.learn(values[::2]) for kind, values in sorted(examples.items())},
                       Automaton.learn(ordinary[::2]))
-    formats.margin = max(0.0, *map(formats.score, ordinary[1::2])) + 0.1
+    known = sorted(formats.score(v) for values in examples.values() for v in values[1::2])
+    others = sorted(map(formats.score, ordinary[1::2]))
+    formats.margin = max(0.0, known[len(known) // 20], others[len(others) * 19 // 20])
     return formats
 
 
@@ -120,7 +123,7 @@ def find_secrets(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
             for text in texts:
                 spans = base_spans(text or "")
                 more = [(s, e, "format") for s, e, value in other_strings(text or "", spans)
-                        if known.score(value) > known.margin] if known else []
+                        if known.score(value) >= known.margin] if known else []
                 found = sorted([s[:3] for s in spans] + more, key=lambda s: (s[0], KINDS.index(s[2])))
                 out.append([{"start": s, "end": e, "kind": kind} for s, e, kind in found])
             return [out]

@@ -91,11 +91,11 @@ def kd_shards(docs: DataFrame, dimensions: list[Column], shards: int | None = No
     spans = [(a << ORDER_BITS, b << ORDER_BITS) for a, b in spans]
 
     pieces = F.least(F.count("*"), F.ceil(F.sum("size") / F.lit(max(1.0, leaf_bytes / 100))))
-    groups = rows.groupBy("group").agg(F.min("at").alias("at"), pieces.alias("pieces"), F.sum("size").alias("bytes"))
-    piece = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1))
+    groups = rows.groupBy("group").agg(F.min("at").alias("at"), pieces.alias("pieces"))
+    rows = keep(rows.drop("at").join(groups, "group").withColumn("piece", F.pmod(F.xxhash64("doc_id"), "pieces")),
+                "shard-pieces")
     order = F.pmod(F.xxhash64("group", "piece"), F.lit(1 << ORDER_BITS))
-    items = keep(groups.select("group", "at", "pieces", (F.col("bytes") / F.col("pieces")).alias("bytes"),
-                               piece.alias("piece"))
+    items = keep(rows.groupBy("group", "piece").agg(F.min("at").alias("at"), F.sum("size").alias("bytes"))
                  .withColumn("at", F.transform("at", lambda a: F.shiftleft(a.cast("bigint"), ORDER_BITS) + order)),
                  "shard-items")
 
@@ -110,12 +110,11 @@ def kd_shards(docs: DataFrame, dimensions: list[Column], shards: int | None = No
             made += [Node(n.shards // 2), Node(n.shards - n.shards // 2)] if n.shards > 1 else [Node(1)]
         split = F.when((_pick([n.shards for n in nodes], F.col("node")) > 1)
                        & (position >= _pick([n.cut for n in nodes], F.col("node"))), 1).otherwise(0)
-        items = keep(boxes.select("group", "at", "pieces", "piece", "bytes",
+        items = keep(boxes.select("group", "at", "piece", "bytes",
                                   (_pick(first, F.col("node")) + split).alias("node")), "shard-boxes")
         nodes, leaf = made, F.col("node")
     items = items.select("group", "piece", leaf.cast("int").alias("shard"))
-    placed = (rows.drop("at").join(groups.select("group", "pieces"), "group")
-              .withColumn("piece", F.pmod(F.xxhash64("doc_id"), "pieces")).join(items, ["group", "piece"]))
+    placed = rows.join(items, ["group", "piece"])
     return _numbered(placed.select("doc_id", "size", "text_crc32", "shard"), max(1, total.n // (shards * ROWS_AT_ONCE)))
 
 
