@@ -17,8 +17,8 @@ from carebase.llm.text import add_from_text, read_documents
 
 VOCABULARY = "word_bpe_49k.json"
 CHUNK_BITS = 10       # chunks of 1024 bytes on average
-KEPT_WORDS = 400_000  # encoded words and joins, and bytes of encoded chunks, after which a worker starts anew
-KEPT_BYTES = 32 << 20
+KEPT_WORDS = 250_000  # encoded words and joins, and bytes of encoded chunks, after which a worker starts anew
+KEPT_BYTES = 16 << 20
 _TABLE = np.random.default_rng(11).integers(0, 1 << 32, 256, np.uint32)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from carebase.session import scratch_path
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def find_package(spark: SparkSession) -> None:
