@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from carebase.plans import approx, audits, layout, loads, replay, reports, workflows
+from carebase.plans import approx, audits, care_gaps, layout, loads, replay, reports, workflows
 from carebase.streaming import jobs as streams
 
 JOBS = {
@@ -47,6 +47,10 @@ JOBS = {
     "note_details": reports.note_details,
     "note_fields": reports.note_fields,
     "lab_values_long": reports.lab_values_long,
+    "unbilled_visits": care_gaps.unbilled_visits,
+    "overdue_follow_ups": care_gaps.overdue_follow_ups,
+    "lab_value_changes": care_gaps.lab_value_changes,
+    "export_patient_records": care_gaps.export_patient_records,
     # audits
     "check_primary_keys": audits.check_primary_keys,
     "check_unique_values": audits.check_unique_values,
