@@ -559,11 +559,13 @@ def rekey_patients(spark: SparkSession, base_dir: str, output_dir: str | None =
 # Transactions: register a patient and book a first visit
 
 
-def registration_problem(as_of: str) -> Column:
-    """invalid_patient for a registration with missing or invalid fields, else NULL."""
-    bad = (F.col("patient_id").isNull() | F.col("first_name").isNull() | F.col("last_name").isNull()
-           | F.col("date_of_birth").isNull() | F.col("gender").isNull()
-           | canon_enum("gender", GENDERS).isNull() | (F.col("date_of_birth") > F.lit(as_of).cast("date")))
+def registration_problem(as_of: str, prefix: str = "") -> Column:
+    """invalid_patient for a registration with missing or invalid fields, else NULL;
+    ``prefix`` leads to the fields where they stand in a struct."""
+    born = F.col(f"{prefix}date_of_birth")
+    missing = [F.col(f"{prefix}{c}").isNull() for c in ("patient_id", "first_name", "last_name", "gender")]
+    bad = (F.greatest(*missing) | born.isNull() | canon_enum(f"{prefix}gender", GENDERS).isNull()
+           | (born > F.lit(as_of).cast("date")))
     return F.when(bad, F.lit("invalid_patient"))
 
 

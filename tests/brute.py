@@ -420,3 +420,106 @@ def register(base: str, as_of: date) -> dict[int, tuple]:
             patients.add(r["patient_id"])
             out[c["request_seq"]] = ("accepted", None, r["patient_id"])
     return out
+
+
+class Replay:
+    """All calls applied one by one, each on the tables as the calls before it left them."""
+
+    def __init__(self, tables: dict[str, list[dict]], as_of: date):
+        self.as_of = as_of
+        self.doctors = {d["doctor_id"] for d in tables["doctors"]}
+        self.patients = {p["patient_id"] for p in tables["patients"]}
+        self.visits = {a["appointment_id"]: dict(a) for a in tables["appointments"]}
+        self.notes = {k: dict(n) for k, n in current(tables["clinical_notes"], "note_id", "visit_date").items()}
+
+    def run(self, log: list[dict]) -> dict[int, tuple]:
+        by_txn: dict[int, list[dict]] = {}
+        for c in log:
+            if c["txn_id"] is not None:
+                by_txn.setdefault(c["txn_id"], []).append(c)
+        out = {c["request_seq"]: ("undone", None) for c in log if c["call"] not in MARKERS}
+        ended = set()
+        for c in log:
+            if c["txn_id"] is None:
+                done, new_id = self.apply(c)
+                out[c["request_seq"]] = ("accepted" if done else "rejected", new_id)
+            elif c["call"] in ("commit", "rollback") and c["txn_id"] not in ended:
+                ended.add(c["txn_id"])
+                if c["call"] == "commit":
+                    own = by_txn[c["txn_id"]]
+                    gone = undone(own)
+                    own = [x for x in own if x["call"] not in MARKERS and x["request_seq"] not in gone]
+                    before = set(self.patients), {k: dict(v) for k, v in self.visits.items()}
+                    results = [self.apply(x) for x in own]
+                    if not all(done for done, _ in results):
+                        self.patients, self.visits = before
+                        results = [(False, None)] * len(own)
+                    for x, (done, new_id) in zip(own, results, strict=True):
+                        out[x["request_seq"]] = ("accepted" if done else "rejected", new_id)
+        return out
+
+    def apply(self, c: dict) -> tuple[bool, int | None]:
+        return getattr(self, c["call"])(c)
+
+    def book_appointment(self, c):
+        b = args(c, "booking")
+        slot = (b["doctor_id"], b["appointment_date"], pad(b["appointment_time"]))
+        if (b["patient_id"] not in self.patients or b["doctor_id"] not in self.doctors or None in slot
+                or any((a["doctor_id"], a["appointment_date"]) == slot[:2] and slot in held_slots([a])
+                       for a in self.visits.values())):
+            return False, None
+        new_id = max(self.visits, default=0) + 1
+        self.visits[new_id] = {**b, "appointment_id": new_id, "status": "Scheduled"}
+        return True, new_id
+
+    def complete_visit(self, c):
+        a = args(c, "completion")
+        done = (a["appointment_id"] in self.visits and a["amount_eur"] is not None and a["amount_eur"] >= 0
+                and canon(a["payment_method"], METHODS) is not None)
+        if done:
+            self.visits[a["appointment_id"]]["status"] = "Completed"
+        return done, None
+
+    def save_clinical_note(self, c):
+        n = args(c, "note")
+        if n["appointment_id"] not in self.visits or any(len(n[k] or "") > most for k, most in (
+                ("subjective", 500), ("doctor_comment", 500), ("blood_pressure", 20))):
+            return False, None
+        note_id = f"note_app_{n['appointment_id']}"
+        owner = self.notes.get(note_id) or self.visits[n["appointment_id"]]
+        self.notes[note_id] = {"patient_id": owner["patient_id"], "appointment_id": n["appointment_id"],
+                               "document": json.dumps({"doctor_comment": n["doctor_comment"]})}
+        return True, None
+
+    def save_lab_result(self, c):
+        lab = args(c, "lab")
+        return (lab["appointment_id"] in self.visits and lab["lab_id"] is not None
+                and (lab["results_text"] is None or _valid_json(lab["results_text"]))
+                and not any(len(lab[k] or "") > most for k, most in (
+                    ("lab_id", 20), ("test_type", 50), ("status", 40), ("findings", 500)))), None
+
+    def patch_clinical_note(self, c):
+        p = args(c, "note_patch")
+        text = self.notes.get(p["note_id"], {}).get("document")
+        if not _valid_json(text) or not isinstance(json.loads(text), dict):
+            return False, None
+        if p["doctor_comment"] is not None:
+            self.notes[p["note_id"]]["document"] = json.dumps({**json.loads(text), "doctor_comment": p["doctor_comment"]})
+        return True, None
+
+    def register_patient(self, c):
+        r = args(c, "registration")
+        if (any(r[k] is None for k in ("patient_id", "first_name", "last_name", "date_of_birth"))
+                or r["date_of_birth"] > self.as_of or canon(r["gender"], ["Male", "Female"]) is None
+                or r["patient_id"] in self.patients):
+            return False, None
+        self.patients.add(r["patient_id"])
+        return True, None
+
+    def purge_patient(self, c):
+        who = args(c, "purge")["patient_id"]
+        self.patients.discard(who)
+        gone = {k for k, a in self.visits.items() if a["patient_id"] == who}
+        self.visits = {k: a for k, a in self.visits.items() if k not in gone}
+        self.notes = {k: n for k, n in self.notes.items() if n["patient_id"] != who and n["appointment_id"] not in gone}
+        return True, None
