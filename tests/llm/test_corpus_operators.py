@@ -167,6 +167,24 @@ def test_licences_and_directories(spark):
                      "a/b/d.txt": (["Apache-2.0"], "a/b/d.txt"), "e.txt": ([], None), "f/g.txt": ([], None), None: ([], None)}
 
 
+def test_whole_licence_texts_and_wrapped_notices(spark):
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in licenses.TEXTS.glob("*.txt")}
+    # Made-up owners and surroundings.
+    files = [(f"{name}/LICENSE", "Copyright (c) 2020 Jane Doe\n\n" + text) for name, text in texts.items()]
+    gnu = ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+           "License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.")
+    files += [("x/gnu.py", f"# A tool for rivers.\n# {gnu}\nimport os\n"),
+              ("x/bsd.go", "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.\npackage x"),
+              ("x/long.txt", " ".join(WORDS) + " Released under the MIT License. " + " ".join(WORDS)),
+              ("x/none.txt", "the permission to copy the river was a licence of " + " ".join(WORDS)),
+              ("y/terms.txt", texts["MIT"]), ("y/z/code.c", "int x;")]
+    found = {r.path: r.licences for r in
+             licenses.find_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {f"{name}/LICENSE": [name] for name in texts} | {
+        "x/gnu.py": ["GPL-3.0"], "x/bsd.go": ["BSD-3-Clause"], "x/long.txt": ["MIT"], "x/none.txt": [],
+        "y/terms.txt": ["MIT"], "y/z/code.c": ["MIT"]}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
