@@ -13,6 +13,27 @@ _CLASSES = str.maketrans({**{c: "0" for c in "0123456789"}, **{c: "a" for c in "
                           **{c: "G" for c in "GHIJKLMNOPQRSTUVWXYZ"}})
 _CLASS_BITS = {"0": math.log2(10), "a": math.log2(6), "A": math.log2(6), "g": math.log2(20), "G": math.log2(20)}
 _UNSEEN_BITS = 12.0
+# Ordinary strings: after a symbol four in five go on with its kind, one in twenty each end or turn to another kind.
+_KINDS = {"0": "digit", "a": "lower", "g": "lower", "A": "upper", "G": "upper"}
+_STAY_BITS, _TURN_BITS = -math.log2(0.8), -math.log2(0.05)
+# Of the letters in plain text, about a third are a to f; marks are taken as one of six.
+_SHARE_BITS = {"0": 0.0, "a": -math.log2(0.32), "A": -math.log2(0.32), "g": -math.log2(0.68), "G": -math.log2(0.68)}
+
+
+def ordinary_bits(text: str) -> float:
+    """Minus the binary logarithm of the text's likelihood as a word, number or name, whatever the documents hold."""
+    last, bits = None, _TURN_BITS
+    for symbol in symbols(text):
+        kind = _KINDS.get(symbol, "mark")
+        bits += _SHARE_BITS.get(symbol, math.log2(6)) + _CLASS_BITS.get(symbol, 0)
+        bits += 2 if last is None else _STAY_BITS if kind == last else _TURN_BITS
+        last = kind
+    return bits
+
+
+def symbols(text: str) -> str:
+    """What all likelihoods are computed from; strings with equal symbols have equal ones."""
+    return text.translate(_CLASSES)
 
 
 class Automaton:

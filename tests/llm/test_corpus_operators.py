@@ -109,6 +109,19 @@ def test_secrets_and_learned_formats(spark):
     assert masked[84] == "see [SECRET] here" and masked[80] is None
 
 
+@pytest.mark.parametrize("digits", [20, 8])
+def test_many_bare_credentials_are_found(spark, digits):
+    # Made-up credentials: few have a keyword, most stand alone, and there are hardly any other long strings.
+    keys = [f"zq-{hashlib.sha256(str(i).encode()).hexdigest()[:digits].upper()}" for i in range(400)]
+    texts = [f"token = {k} for the mountain railway" for k in keys[:60]] + [f"the mountain railway {k} again" for k in keys[60:]]
+    texts += ["4000123412341234 192.168.100.200 mail2.example.com internationalization", " ".join(WORDS)]
+    found = [r.secrets for r in secret_scan.find_secrets(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert all([s.kind for s in f] == ["assign"] for f in found[:60]) and found[400] == found[401] == []
+    bare = [[(s.kind, s.start, s.end) for s in f] for f in found[60:400]]
+    assert sum(f == [("format", 21, 24 + digits)] for f in bare) >= 0.9 * len(bare)
+
+
 def test_automaton_prefers_its_format():
     learned = Automaton.learn([f"id-{i:04d}" for i in range(0, 4000, 7)])
     assert learned.bits("id-9999") < learned.bits("99-9999") < learned.bits("unknown") * 2
