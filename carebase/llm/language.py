@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections.abc import Iterable
+from itertools import groupby
 
 import regex
 import zstandard
@@ -15,28 +16,40 @@ from carebase.llm.text import add_from_text, read_documents
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 400         # labelled documents of each language that fill its dictionary
-SAMPLE_CHARS = 20_000     # longer ones are left out of the sample
+SAMPLE_CHARS = 20_000     # of longer ones the beginning stands in the sample
+PIECE_CHARS = 2_000       # every text gives one piece before any gives a second
 DICTIONARY_BYTES = 64 << 10
 BLOCK = 4096              # texts are compressed in blocks, so that the dictionary helps all along
 NARROW = 0.03             # a lead below this share of the size is no decision
 _LETTER = regex.compile(r"\p{L}")
 
 
+def _dictionary(texts: Iterable[str]) -> bytes:
+    """The first pieces of all texts, then their second pieces and so on, as far as there is room."""
+    texts, pieces, held = list(texts), [], 0
+    for start in range(0, SAMPLE_CHARS, PIECE_CHARS):
+        for text in texts:
+            if held < DICTIONARY_BYTES and (piece := text[start:start + PIECE_CHARS]):
+                pieces.append(piece.lower().encode())
+                held += len(pieces[-1])
+    return b"\n".join(pieces)[:DICTIONARY_BYTES]
+
+
 def language_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, bytes]:
     """Text in each language of ``docs`` (text, lang) for its dictionary.
 
-    Takes whole texts with the smallest hashes, at most ``sample_rows`` of a language.
+    Takes the distinct texts with the smallest hashes, at most ``sample_rows`` of
+    a language, so that copies count once.
     """
-    usable = docs.filter(F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS)).select("lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    chosen = usable.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= sample_rows)
-    found: dict[str, list[bytes]] = defaultdict(list)
-    held: dict[str, int] = defaultdict(int)
-    for row in chosen.orderBy("lang", "_n").toLocalIterator():
-        if held[row.lang] < DICTIONARY_BYTES:
-            found[row.lang].append(row.text.lower().encode())
-            held[row.lang] += len(found[row.lang][-1])
-    return {lang: b"\n".join(texts)[:DICTIONARY_BYTES] for lang, texts in found.items() if held[lang] >= 8}
+    hashed = (docs.filter("lang is not null and text is not null")
+              .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).withColumn("hash", F.xxhash64("text")))
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = (hashed.select("lang", "hash").distinct().withColumn("_n", F.row_number().over(order))
+              .filter(F.col("_n") <= sample_rows).select("lang", "hash"))
+    texts = hashed.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    found = {lang: _dictionary(row.text for row in rows)
+             for lang, rows in groupby(texts.orderBy("lang", "hash").toLocalIterator(), lambda row: row.lang)}
+    return {lang: sample for lang, sample in found.items() if len(sample) >= 8}
 
 
 class Languages:

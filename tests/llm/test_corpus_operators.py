@@ -139,6 +139,15 @@ def test_languages(spark):
     assert language.add_language(new, {}).filter("lang_pred != 'und'").count() == 0
 
 
+def test_language_samples_hold_many_texts_and_long_ones(spark):
+    # Made-up texts; the one with the smallest hash, which comes first in a sample, has many copies.
+    texts = spark.createDataFrame([(f"text{i}x " + f"{WORDS[i]} " * 150,) for i in range(15)], "text string")
+    first = texts.orderBy(F.xxhash64("text")).first().text
+    rows = [(r.text, "en") for r in texts.collect()] + [(first, "en")] * 500 + [("lang und weit " * 2000, "de")]
+    samples = language.language_samples(spark.createDataFrame(rows, "text string, lang string"))
+    assert all(f"text{i}x".encode() in samples["en"] for i in range(15)) and b"lang und weit" in samples["de"]
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     rows = [(i, "copy" * 50 if i % 3 == 0 else "t" * (i % 97) + str(i), i % 5) for i in range(3000)] + [(3000, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kind long")
