@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from carebase.plans import approx, audits, care_gaps, layout, loads, replay, reports, workflows
+from carebase.plans import approx, audits, care_gaps, layout, loads, patient_tables, replay, reports, workflows
 from carebase.streaming import jobs as streams
 
 JOBS = {
@@ -80,6 +80,7 @@ JOBS = {
     "apply_call_log": replay.apply_call_log,
     # layouts and dashboards
     "write_clustered_tables": layout.write_clustered_tables,
+    "write_patient_tables": patient_tables.write_patient_tables,
     "patient_360_profiles": layout.patient_360_profiles,
     "approx_department_performance": approx.approx_department_performance,
     "approx_heart_rate_percentiles": approx.approx_heart_rate_percentiles,

@@ -9,31 +9,54 @@ map-side before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebase.functions.text import canon_enum, folded
+from carebase.schema import Relationship
+from carebase.session import materialise
 
 
 def _key_text(key: str) -> Column:
     return F.col(key).cast("string")
 
 
+def _fingerprint(df: DataFrame) -> Column:
+    """A hash of the whole row. Hashing skips NULLs, so where they stand is hashed too."""
+    return F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+
+
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Keys shared by two or more distinct rows, and the count of NULL-key rows.
+    """``duplicate_keys_in`` of one table."""
+    return duplicate_keys_in({table: df}, {table: key})
+
+
+def duplicate_keys_in(tables: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
+    """Keys shared by two or more distinct rows, and the count of NULL-key rows, in every table.
 
     Exact copies of a row count once. Columns: table_name, row_key, rule, rows.
+
+    Each row is reduced to a fingerprint of all its columns, and a key is suspect
+    if its smallest and largest fingerprints differ. So only key and fingerprint
+    are shuffled; whole rows are compared for the suspect and NULL keys alone.
     """
-    rows = df.distinct()
-    dup = (rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-           .filter(F.col("rows") >= 2)
-           .select(F.lit(table).alias("table_name"), _key_text(key).alias("row_key"),
-                   F.lit("duplicate_key").alias("rule"), "rows"))
-    nulls = (rows.filter(F.col(key).isNull()).agg(F.count(F.lit(1)).alias("rows"))
-             .filter(F.col("rows") > 0)
-             .select(F.lit(table).alias("table_name"), F.lit(None).cast("string").alias("row_key"),
-                     F.lit("null_key").alias("rule"), "rows"))
-    return dup.unionByName(nulls)
+    prints = reduce(DataFrame.unionByName, [
+        df.select(F.lit(t).alias("table_name"), _key_text(keys[t]).alias("row_key"), _fingerprint(df).alias("_print"))
+        for t, df in tables.items()])
+    suspects = materialise(
+        prints.groupBy("table_name", "row_key").agg(F.min("_print").alias("_low"), F.max("_print").alias("_high"))
+        .filter("_low != _high or row_key is null").select("table_name", F.col("row_key").alias("_suspect")), "suspect-keys")
+    counts = []
+    for t, df in tables.items():
+        found = suspects.filter(F.col("table_name") == t).select("_suspect")
+        rows = df.join(found, _key_text(keys[t]).eqNullSafe(F.col("_suspect")), "left_semi").distinct()
+        counts.append(rows.groupBy(_key_text(keys[t]).alias("row_key")).agg(F.count("*").alias("rows"))
+                      .select(F.lit(t).alias("table_name"), "row_key",
+                              F.when(F.col("row_key").isNull(), "null_key").otherwise("duplicate_key").alias("rule"), "rows"))
+    return reduce(DataFrame.unionByName, counts).filter("rows > 1 or row_key is null")
 
 
 def clashing_values(df: DataFrame, table: str, key: str, column: str, fold_text: bool = True) -> DataFrame:
@@ -108,3 +131,28 @@ def orphans(child: DataFrame, table: str, key: str, column: str, parent_keys: Da
     return (refs.join(parent_keys, "_parent", "left_anti")
             .select(F.lit(table).alias("table_name"), "row_key", F.lit(column).alias("column_name"),
                     F.col("_parent").alias("missing_id")))
+
+
+def all_orphans(tables: dict[str, DataFrame], keys: dict[str, str], relationships: Iterable[Relationship]) -> DataFrame:
+    """Child rows whose non-NULL reference matches no parent key, over all relationships at once.
+
+    Parent keys and references go into one tagged table that is grouped once by
+    parent table and id; a popular parent shrinks to one row before the shuffle.
+    Only the ids without a parent then look for their child rows. Columns:
+    table_name, row_key, column_name, missing_id.
+    """
+    relationships = list(relationships)
+    references = []
+    for child in dict.fromkeys(r.child for r in relationships):
+        links = F.array(*[F.struct(F.lit(r.column).alias("column_name"), F.lit(r.parent).alias("parent"), F.col(r.column).alias("id"))
+                          for r in relationships if r.child == child])
+        references.append(tables[child].select(F.lit(child).alias("table_name"), _key_text(keys[child]).alias("row_key"),
+                                               F.inline(links)))
+    references = reduce(DataFrame.unionByName, references).filter("id is not null")
+    parents = [tables[p].select(F.lit(p).alias("parent"), F.col(keys[p]).alias("id"), F.lit(True).alias("known"))
+               for p in dict.fromkeys(r.parent for r in relationships)]
+    tagged = reduce(DataFrame.unionByName, parents, references.select("parent", "id", F.lit(False).alias("known")))
+    missing = materialise(tagged.groupBy("parent", "id").agg(F.bool_or("known").alias("known"))
+                          .filter("not known").select("parent", "id"), "missing-parents")
+    return (references.join(missing, ["parent", "id"], "left_semi")
+            .select("table_name", "row_key", "column_name", F.col("id").alias("missing_id")).distinct())

@@ -37,16 +37,19 @@ def patient_timeline(spark: SparkSession, base_dir: str, patient_id: int | None
     NULL bill columns. Appointments whose patient, doctor or department is
     unknown are left out.
     """
-    st = Store(spark, base_dir)
+    return visit_timeline(Store(spark, base_dir), patient_id)
+
+
+def visit_timeline(st: Store, patient_id: int | None = None) -> DataFrame:
+    """The timeline over the tables of ``st``, of one patient or of all."""
+    if patient_id is not None:
+        st = st.of_patients([patient_id])
     appts = st.appointments()
     patients = st.patient_names()
-    if patient_id is not None:
-        appts = appts.filter(F.col("patient_id") == patient_id)
-        patients = patients.filter(F.col("patient_id") == patient_id)
     doctors = st.doctors().select("doctor_id", "department_id",
                                   full_name("first_name", "last_name").alias("doctor_name"))
     depts = st.departments().select("department_id", "department_name")
-    bills = st.bills(["bill_id", "appointment_id", "amount_eur", "payment_status"])
+    bills = st.visit_bills(["bill_id", "appointment_id", "amount_eur", "payment_status"])
     # Bills join first: the de-duplicated appointments are already partitioned
     # by appointment_id, so this join needs no second shuffle of them.
     return (appts
@@ -234,7 +237,13 @@ def patient_profile(spark: SparkSession, base_dir: str, patient_ids: list[int] |
     The five child tables are reduced to per-patient partial rows and combined
     by one aggregation on patient_id, instead of five separate joins.
     """
-    st = Store(spark, base_dir)
+    return profiles(Store(spark, base_dir), patient_ids)
+
+
+def profiles(st: Store, patient_ids: list[int] | None = None) -> DataFrame:
+    """The profiles over the tables of ``st``, of some patients or of all."""
+    if patient_ids is not None:
+        st = st.of_patients(patient_ids)
 
     def only(df: DataFrame) -> DataFrame:
         return df.filter(F.col("patient_id").isin(patient_ids)) if patient_ids is not None else df
@@ -312,7 +321,7 @@ def outstanding_bills_by_insurer(spark: SparkSession, base_dir: str) -> DataFram
                  F.coalesce(F.sum("amount_eur").cast(TOTAL), _zero_money()).alias("amount_eur")))
 
 
-def find_patients_by_name(spark: SparkSession, base_dir: str, name: str = "Elze Valigorha") -> DataFrame:
+def find_patients_by_name(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Patients whose "first last" name equals ``name`` ignoring case, accents and
     trailing spaces."""
     st = Store(spark, base_dir)
@@ -418,9 +427,9 @@ def lab_status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def patient_recent_notes(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` most recent current notes of every patient."""
-    notes = with_doc(Store(spark, base_dir).current_notes(["patient_id"]))
-    recent = top_k_per_group(notes, ["patient_id"], [F.col("visit_date").desc(), F.col("note_id").desc()], k)
+    """The ``k`` most recent current notes of every patient; only these are parsed."""
+    notes = Store(spark, base_dir).current_notes(["patient_id"])
+    recent = with_doc(top_k_per_group(notes, ["patient_id"], [F.col("visit_date").desc(), F.col("note_id").desc()], k))
     return recent.select("patient_id", "note_id", "visit_date",
                          J.text_at("doc", "$.subjective").alias("subjective_note"),
                          J.text_at("doc", "$.vitals.blood_pressure").alias("blood_pressure"),

@@ -48,6 +48,26 @@ class Store:
             calls = calls.filter(F.col("txn_id").isNotNull())
         return calls.dropDuplicates(["request_seq"])
 
+    def of_patients(self, patient_ids: list[int]) -> Store:
+        """The same tables with only the rows that concern these patients, filtered as they are read.
+
+        A note or lab may have been saved again for another patient, so all
+        versions of the patients' documents stay, and bills of their visits stay
+        with bills in their own name; views may therefore still hold other
+        patients' rows. Of these tables only ids are broadcast: those of the
+        visits and documents of the named patients.
+        """
+        named = F.col("patient_id").isin(patient_ids)
+        tables = {name: self.raw(name).filter(named) for name in ("patients", "appointments", "treatment_records")}
+        visits = F.broadcast(tables["appointments"].select("appointment_id", F.lit(True).alias("_visit")).distinct())
+        bills = self.raw("billing")
+        tables["billing"] = (bills.join(visits, "appointment_id", "left").filter(named | F.col("_visit"))
+                             .select(*bills.columns))
+        for name, key in (("clinical_notes", "note_id"), ("lab_results", "lab_id")):
+            documents = self.raw(name)
+            tables[name] = documents.join(F.broadcast(documents.filter(named).select(key)), key, "left_semi")
+        return Store(self.spark, self.base_dir, self._calls, {**self._tables, **tables})
+
     def departments(self) -> DataFrame:
         return self.raw("departments")
 
@@ -66,6 +86,10 @@ class Store:
             df = df.select(*columns)
         return one_per_key(df, "bill_id")
 
+    def visit_bills(self, columns: list[str]) -> DataFrame:
+        """Bills with the appointments that they are for, whichever patient they name."""
+        return self.bills(columns)
+
     def treatments(self, columns: list[str] | None = None) -> DataFrame:
         df = self.raw("treatment_records")
         if columns:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from carebase.functions import documents as J
 from carebase.functions.text import canon_enum, clock_time, folded, status_is
+from carebase.operators.components import connected
 from carebase.operators.dedupe import latest_per_key, one_per_key
 from carebase.operators.integrity import duplicate_keys, orphans
 from carebase.operators.ranking import consecutive_numbers
@@ -498,24 +499,12 @@ def purge_patients(spark: SparkSession, base_dir: str, output_dir: str | None =
 
 def email_groups(patients: DataFrame) -> DataFrame:
     """Map every patient sharing an email (ignoring case, accents and trailing
-    spaces) with another to the smallest patient_id reachable through shared
-    emails. Connected components by label propagation: each round moves every
-    label to the minimum over its emails and back; rounds stop when no label
-    changes, each round materialised to keep the plan short."""
-    edges = (patients.filter(F.col("email").isNotNull())
+    spaces) with another to the smallest patient_id reachable through shared emails."""
+    named = (patients.filter(F.col("email").isNotNull())
              .select("patient_id", folded("email").alias("_email")).distinct())
-    labels = edges.select("patient_id").distinct().withColumn("label", F.col("patient_id"))
-    while True:
-        by_email = edges.join(labels, "patient_id").groupBy("_email").agg(F.min("label").alias("_m"))
-        new = (edges.join(by_email, "_email").groupBy("patient_id").agg(F.min("_m").alias("label")))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "patient_id").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.filter(F.col("label") != F.col("patient_id")).select(
-        "patient_id", F.col("label").alias("new_patient_id"))
+    first = named.groupBy("_email").agg(F.min("patient_id").alias("first"), F.count("*").alias("_n")).filter("_n > 1")
+    return connected(named.join(first, "_email").select("patient_id", "first")).select(
+        F.col("id").alias("patient_id"), F.col("smallest").alias("new_patient_id"))
 
 
 def rekey(tables: dict[str, DataFrame]) -> Applied:

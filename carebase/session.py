@@ -98,6 +98,17 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def materialise(df, purpose: str, partition_by: tuple[str, ...] = ()):
+    """Write ``df`` once under the checkpoint root and read it back.
+
+    Spark then knows how large the table really is, so a small one is broadcast
+    and the steps before it don't run again for each use.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def env_path(name: str) -> str:
     value = os.environ.get(name)
     if not value:

@@ -49,10 +49,14 @@ def write_version(df: DataFrame, root: str, table: str, run_id: str, **layout) -
     """
     folder = f"{root.rstrip('/')}/{table}/run={run_id}"
     write_table(df, folder, **layout)
-    spark = df.sparkSession
+    record_version(df.sparkSession, root, table, run_id, folder)
+    return folder
+
+
+def record_version(spark: SparkSession, root: str, table: str, run_id: str, folder: str) -> None:
+    """Let readers of ``table`` under ``root`` see ``folder`` from now on."""
     (spark.createDataFrame([(table, run_id, folder)], "table_name string, run_id string, folder string")
      .write.mode("append").parquet(f"{root.rstrip('/')}/_versions"))
-    return folder
 
 
 def latest_folder(spark: SparkSession, root: str, table: str) -> str | None:

@@ -154,7 +154,7 @@ def save_notes(base: str, as_of: date) -> dict[str, tuple]:
     out = {}
     for note_id, n in last.items():
         owner = stored.get(note_id) or appts[n["appointment_id"]]
-        out[note_id] = (owner["patient_id"], owner["doctor_id"], n["appointment_id"], as_of, n["subjective"],
+        out[note_id] = (owner["patient_id"], owner["doctor_id"], owner["appointment_id"], as_of, n["subjective"],
                         n["blood_pressure"], n["heart_rate_bpm"], 1 if n["follow_up_required"] == 1 else 0,
                         n["follow_up_weeks"], n["doctor_comment"])
     return out

@@ -2,6 +2,7 @@
 
 import pytest
 
+from carebase.operators.integrity import duplicate_keys
 from carebase.plans import audits as A
 from carebase.plans.reference_sql import reference_sql
 from tests.oracle import assert_same, duck
@@ -40,3 +41,9 @@ def test_audit_counts_equal_the_single_checks(spark, odd_dir):
     assert audit.get(("lab_status", "lab_results", "no_status"), 0) == A.check_lab_status(spark, odd_dir).count()
     assert sum(v for (c, _, _), v in audit.items() if c == "text_lengths") == A.check_text_lengths(spark, odd_dir).count()
     assert sum(v for (c, _, _), v in audit.items() if c == "enum_domains") == A.check_enum_domains(spark, odd_dir).count()
+
+
+def test_rows_that_differ_only_in_where_a_null_stands_share_a_key(spark):
+    rows = [(1, "x", None), (1, None, "x"), (2, "x", None), (2, "x", None), (None, "a", "a"), (None, "a", "a"), (None, None, "b")]
+    found = duplicate_keys(spark.createDataFrame(rows, "id long, a string, b string"), "t", "id")
+    assert sorted(map(tuple, found.collect()), key=str) == [("t", "1", "duplicate_key", 2), ("t", None, "null_key", 2)]
