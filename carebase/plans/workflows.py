@@ -276,13 +276,18 @@ def note_document(subjective: Column, blood_pressure: Column, heart_rate: Column
     ))
 
 
-def _with_derived(notes: DataFrame) -> DataFrame:
+def with_note_columns(notes: DataFrame) -> DataFrame:
     """Note rows with the columns that the collection derives from their documents."""
     doc = J.parse("document")
     return notes.withColumns({"follow_up_required": J.flag_at(doc, "$.follow_up_required"),
                               "heart_rate_bpm": J.integer_at(doc, "$.vitals.heart_rate_bpm")})
 
 
+def with_lab_columns(labs: DataFrame) -> DataFrame:
+    """Lab rows with the status that the collection derives from their documents."""
+    return labs.withColumn("lab_status", J.text_at(J.parse("document"), "$.status"))
+
+
 def save_notes(requests: DataFrame, appointments: DataFrame, notes: DataFrame, as_of: str) -> Applied:
     """Apply note saves (request_seq and the note arguments).
 
@@ -327,7 +332,7 @@ def save_notes(requests: DataFrame, appointments: DataFrame, notes: DataFrame, a
     next_notes = notes.join(rows.select("note_id"), "note_id", "left_anti").unionByName(rows)
     rejects = req.filter(F.col("reason").isNotNull()).select("request_seq", "note_id", "reason")
     return Applied(readback, {"clinical_notes": next_notes, "written": written.drop("_doc"), "rejects": rejects,
-                              "ledger": _ledger(req)}, {"clinical_notes": _with_derived(rows)})
+                              "ledger": _ledger(req)}, {"clinical_notes": with_note_columns(rows)})
 
 
 def apply_note_saves(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> Applied:
@@ -439,7 +444,7 @@ def patch_notes(requests: DataFrame, notes: DataFrame) -> Applied:
     next_notes = notes.join(rewritten.select("note_id"), "note_id", "left_anti").unionByName(rewritten)
     rejects = req.filter(F.col("reason").isNotNull()).select("request_seq", "note_id", "reason")
     return Applied(outcomes, {"clinical_notes": next_notes, "rejects": rejects, "ledger": _ledger(req)},
-                   {"clinical_notes": _with_derived(rewritten)})
+                   {"clinical_notes": with_note_columns(rewritten)})
 
 
 def patch_clinical_notes(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

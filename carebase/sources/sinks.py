@@ -14,7 +14,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,29 +53,36 @@ def write_version(df: DataFrame, root: str, table: str, run_id: str, **layout) -
     return folder
 
 
-def record_version(spark: SparkSession, root: str, table: str, run_id: str, folder: str) -> None:
-    """Let readers of ``table`` under ``root`` see ``folder`` from now on."""
-    (spark.createDataFrame([(table, run_id, folder)], "table_name string, run_id string, folder string")
-     .write.mode("append").parquet(f"{root.rstrip('/')}/_versions"))
+VERSIONS = "table_name string, run_id string, folder string, files array<string>"
 
 
-def latest_folder(spark: SparkSession, root: str, table: str) -> str | None:
-    """The folder of the latest recorded version of ``table`` under ``root``."""
+def record_version(spark: SparkSession, root: str, table: str, run_id: str, folder: str, files: list[str] | None = None) -> None:
+    """Let readers of ``table`` under ``root`` see ``folder`` from now on, or only ``files`` if they are given."""
+    spark.createDataFrame([(table, run_id, folder, files)], VERSIONS).write.mode("append").parquet(f"{root.rstrip('/')}/_versions")
+
+
+def latest_version(spark: SparkSession, root: str, table: str) -> Row | None:
+    """The latest recorded version of ``table`` under ``root``: its run_id, folder and files."""
     try:
-        versions = spark.read.parquet(f"{root.rstrip('/')}/_versions")
+        spark.read.parquet(f"{root.rstrip('/')}/_versions")
     except AnalysisException:
         return None
-    row = (versions.filter(F.col("table_name") == table).orderBy(F.col("run_id").desc())
-           .select("folder").first())
-    return row.folder if row else None
+    versions = spark.read.schema(VERSIONS).parquet(f"{root.rstrip('/')}/_versions")
+    return versions.filter(F.col("table_name") == table).orderBy(F.col("run_id").desc()).first()
+
+
+def latest_folder(spark: SparkSession, root: str, table: str) -> str | None:
+    """The folder of the latest recorded version of ``table`` under ``root``."""
+    version = latest_version(spark, root, table)
+    return version.folder if version else None
 
 
 def read_latest(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
     """The latest recorded version of ``table`` under ``root``."""
-    folder = latest_folder(spark, root, table)
-    if folder is None:
+    version = latest_version(spark, root, table)
+    if version is None:
         raise FileNotFoundError(f"no recorded version of {table} under {root}")
-    reader = spark.read.option("basePath", folder)
+    reader = spark.read if version.files else spark.read.option("basePath", version.folder)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(folder)
+    return reader.parquet(*(version.files or [version.folder]))
