@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from carebase.plans import approx, audits, care_gaps, layout, loads, patient_tables, replay, reports, workflows
 from carebase.streaming import jobs as streams
+from carebase.streaming import stored_totals
 
 JOBS = {
     # loads
@@ -80,12 +81,14 @@ JOBS = {
     "apply_call_log": replay.apply_call_log,
     # layouts and dashboards
     "write_clustered_tables": layout.write_clustered_tables,
+    "write_interleaved_visits": layout.write_interleaved_visits,
     "write_patient_tables": patient_tables.write_patient_tables,
     "patient_360_profiles": layout.patient_360_profiles,
     "approx_department_performance": approx.approx_department_performance,
     "approx_heart_rate_percentiles": approx.approx_heart_rate_percentiles,
     "approx_patients_by_month": approx.approx_patients_by_month,
     # streams
+    "refresh_department_totals": stored_totals.refresh_department_totals,
     "stream_book_appointments": streams.stream_book_appointments,
     "stream_complete_visits": streams.stream_complete_visits,
     "stream_document_saves": streams.stream_document_saves,

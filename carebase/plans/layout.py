@@ -5,7 +5,8 @@ table: appointments by year, then doctor and date; lab results by test type,
 then patient and date; notes by follow-up flag, then patient and date.
 Partition folders let filters on the partition column skip whole folders;
 sorted files give tight Parquet min/max statistics so filters on the sort
-columns skip row groups.
+columns skip row groups. ``write_interleaved_visits`` instead orders appointments
+by several columns at once, for filters on any of them.
 """
 
 from __future__ import annotations
@@ -62,6 +63,50 @@ def write_clustered_tables(spark: SparkSession, base_dir: str, output_dir: str |
     return reduce(lambda a, b: a.unionByName(b), reports)
 
 
+VISIT_FILTERS = ["patient_id", "doctor_id", "appointment_date"]
+
+
+def interleaved_order(df: DataFrame, columns: list[str], bits: int = 16) -> F.Column:
+    """A number that keeps rows together that are alike in all of ``columns``, ids or dates.
+
+    Each column's range is cut into equal steps, and the bits of the step numbers
+    take turns (a Z-order curve), so that any stretch of the order covers a narrow
+    range of every column. NULLs come first. Needs one pass for the ranges.
+    """
+    number = {c: F.unix_date(c) if df.schema[c].dataType.typeName() == "date" else F.col(c) for c in columns}
+    ends = df.agg(*[f(n).alias(f"{f.__name__}_{c}") for c, n in number.items() for f in (F.min, F.max)]).first()
+    key = F.lit(0).cast("bigint")
+    for place, (c, n) in enumerate(number.items()):
+        low, high = ends[f"min_{c}"] or 0, ends[f"max_{c}"] or 0
+        step = F.coalesce(F.floor((n - low) / F.lit(float(high - low + 1)) * (1 << bits)).cast("bigint"), F.lit(0))
+        for bit in range(bits):
+            key = key.bitwiseOR(F.shiftleft(F.shiftright(step, bit).bitwiseAND(F.lit(1)), bit * len(columns) + place))
+    return key
+
+
+def write_interleaved_visits(spark: SparkSession, base_dir: str, output_dir: str | None = None,
+                             files: int | None = None) -> DataFrame:
+    """Write appointments so that a filter on patient, doctor or date alone reads few files.
+
+    Returns for each of these columns the number of files and the share of them
+    that an average equality filter on it cannot skip by its smallest and
+    largest values.
+    """
+    out = (output_dir or scratch_path(spark, "interleaved")).rstrip("/")
+    visits = Store(spark, base_dir).raw("appointments")
+    ordered = visits.withColumn("_order", interleaved_order(visits, VISIT_FILTERS))
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = ordered.repartitionByRange(n, "_order").sortWithinPartitions("_order").drop("_order")
+    written = spark.read.parquet(write_version(ordered, out, "appointments", new_run_id()))
+    number = {c: F.unix_date(c) if written.schema[c].dataType.typeName() == "date" else F.col(c) for c in VISIT_FILTERS}
+    ranges = written.groupBy(F.col("_metadata.file_path")).agg(
+        *[f(v).alias(f"{f.__name__}_{c}") for c, v in number.items() for f in (F.min, F.max)])
+    shares = [F.struct(F.lit(c).alias("column_name"), F.count("*").alias("files"),
+                       (F.sum(F.col(f"max_{c}") - F.col(f"min_{c}") + 1) / F.count("*")
+                        / (F.max(f"max_{c}") - F.min(f"min_{c}") + 1)).alias("files_read")) for c in VISIT_FILTERS]
+    return ranges.agg(F.array(*shares).alias("shares")).select(F.inline("shares"))
+
+
 def patient_360_profiles(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """For every patient at once: the profile row with its ``k`` latest notes and
     ``k`` latest labs as arrays, newest first."""

@@ -107,7 +107,11 @@ def department_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     Aggregates per doctor first, then per department, so no distinct count has
     to expand rows; idle departments show zeros.
     """
-    st = Store(spark, base_dir)
+    return department_totals(Store(spark, base_dir))
+
+
+def department_totals(st: Store) -> DataFrame:
+    """Department performance over the tables of ``st``."""
     per_doctor = _per_doctor(_appointment_facts(st))
     doctors = st.doctors().select("doctor_id", "department_id").dropDuplicates(["doctor_id"])
     per_dept = (doctors.join(per_doctor, "doctor_id", "left")

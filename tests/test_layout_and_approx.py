@@ -7,6 +7,7 @@ import duckdb
 
 from carebase.plans import approx as A
 from carebase.plans import layout as Lt
+from carebase.sources.sinks import read_latest
 from tests.oracle import duck
 
 
@@ -87,3 +88,20 @@ def test_heart_rate_percentiles_rank_bound(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= tol, (m, q, v)
+
+
+def test_filters_on_each_interleaved_column_skip_files(spark, sf0001, tmp_path):
+    shares = {r.column_name: r for r in Lt.write_interleaved_visits(spark, sf0001, str(tmp_path), files=27).collect()}
+    assert set(shares) == {"patient_id", "doctor_id", "appointment_date"}
+    assert all(r.files == 27 and r.files_read < 0.7 for r in shares.values())
+    written = read_latest(spark, str(tmp_path), "appointments")
+    stored = spark.read.parquet(f"{sf0001}/appointments.parquet")
+    assert written.exceptAll(stored.select(*written.columns)).isEmpty() and written.count() == stored.count()
+
+
+def test_interleaved_order_takes_turns_and_allows_nulls(spark):
+    grid = spark.createDataFrame([(a, b) for a in range(4) for b in range(4)] + [(None, None)], "a long, b long")
+    order = {(r.a, r.b): r.k for r in grid.select("a", "b", Lt.interleaved_order(grid, ["a", "b"], 2).alias("k")).collect()}
+    assert order.pop((None, None)) == 0 and sorted(order.values()) == list(range(16))
+    assert {p for p, k in order.items() if k < 4} == {(0, 0), (0, 1), (1, 0), (1, 1)}
+    assert grid.limit(0).select(Lt.interleaved_order(grid.limit(0), ["a"])).count() == 0
