@@ -11,6 +11,7 @@ from carebase.llm.text import keep, read_documents
 
 DIMENSION_BITS, ORDER_BITS, STEP_BITS = 20, 40, 12
 TOLERANCE = 0.002   # of a shard's bytes by which a cut may miss its place
+LARGE_GROUP = 0.1   # of a shard's bytes, from which on copies of one text are dealt out
 ROWS_AT_ONCE = 10_000
 
 
@@ -75,8 +76,8 @@ def kd_shards(docs: DataFrame, dimensions: list[Column], shards: int | None = No
     dimension in which they are widest, until each holds one shard. Columns:
     doc_id, size (bytes of the text and one), text_crc32, shard and slot, which
     numbers a shard's documents from 0. Equal texts go to one shard, save for
-    groups so large that they would make shards uneven: these are dealt out by
-    document id. NULL texts are empty; NULL metadata counts as one value.
+    groups of more than LARGE_GROUP of a shard, which would make shards uneven:
+    these are dealt out by document id. NULL texts are empty; NULL metadata counts as one value.
     """
     text = F.coalesce("text", F.lit(""))
     rows = keep(docs.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
@@ -90,7 +91,7 @@ def kd_shards(docs: DataFrame, dimensions: list[Column], shards: int | None = No
     spans = [(total[f"low{d}"] or 0, total[f"high{d}"] or 0) for d in range(len(dimensions))]
     spans = [(a << ORDER_BITS, b << ORDER_BITS) for a, b in spans]
 
-    pieces = F.least(F.count("*"), F.ceil(F.sum("size") / F.lit(max(1.0, leaf_bytes / 100))))
+    pieces = F.least(F.count("*"), F.ceil(F.sum("size") / F.lit(max(1.0, leaf_bytes * LARGE_GROUP))))
     groups = rows.groupBy("group").agg(F.min("at").alias("at"), pieces.alias("pieces"))
     rows = keep(rows.drop("at").join(groups, "group").withColumn("piece", F.pmod(F.xxhash64("doc_id"), "pieces")),
                 "shard-pieces")

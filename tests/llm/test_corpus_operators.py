@@ -3,6 +3,7 @@
 import hashlib
 import os
 import struct
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,21 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert shards.kd_shards(docs.limit(0), [F.length("text")], 4).count() == 0
 
 
+def test_shards_keep_copies_together_and_measure_texts(spark):
+    # Made-up texts: many small groups of copies, missing and blank texts, and other scripts.
+    texts = [None, "", "é" * 9, *[f"text {i % 700} " * (1 + i % 13) for i in range(2800)]]
+    rows = [(i, t, "x", i % 3) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, size string, shard int")
+    found = {r.doc_id: r for r in shards.kd_shards(docs, [F.length("text")], 4).collect()}
+    assert set(found) == set(range(len(texts)))
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        assert (found[i]["size"], found[i].text_crc32) == (len(data) + 1, zlib.crc32(data))
+    assert all(len({found[i].shard for i, t in enumerate(texts) if t == text}) == 1 for text in set(texts[3:60]))
+    sizes = [sum(r["size"] for r in found.values() if r.shard == s) for s in range(4)]
+    assert max(sizes) < 1.05 * min(sizes)
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://a/ b", "<p>é</p>"), (2, "http://a/2", "<p>é</p>"), (3, None, None), (4, "x", "y\r\n\r\n")],
                                   "page_id long, url string, html string")
