@@ -16,7 +16,7 @@ from carebase.llm.text import add_from_text, read_documents
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 400         # labelled documents of each language that fill its dictionary
-SAMPLE_CHARS = 20_000     # of longer ones the beginning stands in the sample
+SAMPLE_CHARS = 20_000     # of longer ones a stretch stands in the sample, anywhere in the text
 PIECE_CHARS = 2_000       # every text gives one piece before any gives a second
 DICTIONARY_BYTES = 64 << 10
 BLOCK = 4096              # texts are compressed in blocks, so that the dictionary helps all along
@@ -39,10 +39,14 @@ def language_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[st
     """Text in each language of ``docs`` (text, lang) for its dictionary.
 
     Takes the distinct texts with the smallest hashes, at most ``sample_rows`` of
-    a language, so that copies count once.
+    a language, so that copies count once. Where a long text's stretch begins
+    follows from its hash, so all parts of texts are learned from.
     """
+    size = F.char_length("text")
+    start = F.when(size > SAMPLE_CHARS, F.pmod(F.xxhash64("text"), size - PIECE_CHARS)).otherwise(0) + 1
+    stretch = F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS))
     hashed = (docs.filter("lang is not null and text is not null")
-              .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).withColumn("hash", F.xxhash64("text")))
+              .select("lang", stretch.alias("text")).withColumn("hash", F.xxhash64("text")))
     order = Window.partitionBy("lang").orderBy("hash")
     chosen = (hashed.select("lang", "hash").distinct().withColumn("_n", F.row_number().over(order))
               .filter(F.col("_n") <= sample_rows).select("lang", "hash"))

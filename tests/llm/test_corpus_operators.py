@@ -149,6 +149,14 @@ def test_language_samples_hold_many_texts_and_long_ones(spark):
     assert all(f"text{i}x".encode() in samples["en"] for i in range(15)) and b"lang und weit" in samples["de"]
 
 
+def test_language_samples_reach_all_parts_of_long_texts(spark):
+    # Made-up texts of 60,000 characters whose thirds have words of their own.
+    rows = [("".join(f"{part}{i} ".ljust(10) * 2000 for part in ("front", "mid", "back")), "en") for i in range(12)]
+    sample = language.language_samples(spark.createDataFrame(rows, "text string, lang string"))["en"]
+    assert all(part in sample for part in (b"front", b"mid", b"back"))
+    assert language.language_samples(spark.createDataFrame([(None, "en"), ("x", None)], "text string, lang string")) == {}
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     rows = [(i, "copy" * 50 if i % 3 == 0 else "t" * (i % 97) + str(i), i % 5) for i in range(3000)] + [(3000, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kind long")
