@@ -51,6 +51,7 @@ JOBS = {
     "unbilled_visits": care_gaps.unbilled_visits,
     "overdue_follow_ups": care_gaps.overdue_follow_ups,
     "lab_value_changes": care_gaps.lab_value_changes,
+    "duplicate_prescriptions": care_gaps.duplicate_prescriptions,
     "export_patient_records": care_gaps.export_patient_records,
     # audits
     "check_primary_keys": audits.check_primary_keys,
