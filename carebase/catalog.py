@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from carebase.plans import approx, audits, care_gaps, layout, loads, patient_tables, replay, reports, workflows
+from carebase.plans import (approx, audits, care_gaps, histories, layout, loads, patient_tables, replay, reports, research,
+                            workflows)
 from carebase.streaming import jobs as streams
 from carebase.streaming import stored_totals
 
@@ -53,6 +54,10 @@ JOBS = {
     "lab_value_changes": care_gaps.lab_value_changes,
     "duplicate_prescriptions": care_gaps.duplicate_prescriptions,
     "export_patient_records": care_gaps.export_patient_records,
+    "care_episodes": histories.care_episodes,
+    "document_history": histories.document_history,
+    "document_structure": histories.document_structure,
+    "research_extract": research.research_extract,
     # audits
     "check_primary_keys": audits.check_primary_keys,
     "check_unique_values": audits.check_unique_values,
