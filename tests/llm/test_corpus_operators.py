@@ -5,6 +5,7 @@ import os
 import struct
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -202,6 +203,27 @@ def test_language_model_counts_and_prefers_known_words(spark, docs):
     assert found[4].score / 20 > found[7].score / 1501 and all(r.score < 0 for r in found.values())
 
 
+def test_language_model_hears_the_order_of_words(spark):
+    """Made-up texts: sentences in one order, scored in that order and backwards."""
+    texts = [" ".join(WORDS[i % 7:] + WORDS[:i % 5]) for i in range(60)]
+    asked = [" ".join(WORDS), " ".join(reversed(WORDS))]
+    docs = spark.createDataFrame(list(enumerate(asked + texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_documents(docs.filter("doc_id < 2"), docs.filter("doc_id > 1")).collect()}
+    assert found[0].base_score == pytest.approx(found[1].base_score) and found[0].score > found[1].score + 5
+
+
+def test_pairs_share_their_contexts_probability():
+    rng = np.random.default_rng(1)
+    keys = np.unique(rng.integers(0, 40, 300) * language_model.FREQUENT + rng.integers(0, 40, 300))
+    n = rng.integers(1, 500, len(keys))
+    followed = np.bincount(keys // language_model.FREQUENT, n, 40).astype(int) + 7  # seven followers of each have no pair here
+    contexts, absorbed = language_model.seat_pairs(keys, n, followed, int(followed.sum()), seed=3)
+    sums = np.bincount(keys // language_model.FREQUENT, contexts.weight, 40)
+    assert np.allclose(sums + contexts.back[:-1], 1) and (contexts.back > 0).all() and contexts.back[-1] == 1
+    assert (absorbed >= 0).all() and absorbed.sum() <= n.sum() - len(keys)
+    assert contexts.weights(np.array([-1, 39]), np.array([3, 41])).tolist() == [0, 0]
+
+
 def test_licences_and_directories(spark):
     files = [("a/LICENSE", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
               "associated documentation files, to deal in the Software without restriction"),
