@@ -117,7 +117,8 @@ def match_templates(texts: DataFrame, similarity: float = SIMILARITY) -> DataFra
               .filter(F.col("n") >= F.floor(F.col("n_words") / SEEDS)))
     size = F.size("words")
     window = ["text_id", "template", "first", "end", "size"]
-    terms = (places.join(split, "text_id")
+    # Packed words look small enough to broadcast when they aren't, hence the merge.
+    terms = (places.join(split.hint("merge"), "text_id")
              .select("text_id", "template", F.greatest("start", F.lit(0)).alias("first"),
                      F.least(F.col("start") + F.col("n_words"), size).alias("end"), size.alias("size"), "words")
              .select(*window, F.explode(F.slice("words", F.col("first") + 1, F.col("end") - F.col("first"))).alias("word"))
@@ -143,6 +144,21 @@ def match_templates(texts: DataFrame, similarity: float = SIMILARITY) -> DataFra
                           (covered >= ONLY_NOTICES * F.col("size")).alias("only_notices"))
 
 
+def nearest_holders(folders: DataFrame, holders: DataFrame) -> DataFrame:
+    """``nearest`` of the ``holders`` (folder, inherited, origin) at or above each folder that has any, one row a folder.
+
+    Folders are looked up once each, however many files they hold, so that no table of files is broadcast,
+    and merged, as packed paths look small enough for that too.
+    """
+    steps = F.split("folder", "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(steps) - 1), lambda n: F.when(n == 0, "").otherwise(
+        F.concat(F.array_join(F.slice(steps, 1, n), "/"), F.lit("/"))))
+    return (folders.filter("folder is not null").distinct()
+            .select(F.col("folder").alias("of"), F.explode(above).alias("folder")).join(holders.hint("merge"), "folder")
+            .groupBy(F.col("of").alias("folder"))
+            .agg(F.max_by(F.struct("inherited", "origin"), F.length("folder")).alias("nearest")))
+
+
 def find_licences(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``licences`` of every file (path, text) and ``origin``, the file that states them.
 
@@ -171,13 +187,8 @@ def find_licences(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     holders = (rows.filter(F.col("own").isNotNull() & (F.col("path").rlike(LICENCE_FILE) | F.col("only_notices")))
                .select(folder.alias("folder"), "path", F.explode("own").alias("licence")).groupBy("folder")
                .agg(F.array_sort(F.collect_set("licence")).alias("inherited"), F.min("path").alias("origin")))
-    steps = F.split(folder, "/")
-    above = F.transform(F.sequence(F.lit(0), F.size(steps) - 1), lambda n: F.when(n == 0, "").otherwise(
-        F.concat(F.array_join(F.slice(steps, 1, n), "/"), F.lit("/"))))
-    nearest = (rows.filter("own is null and path is not null").select("path", F.explode(above).alias("folder"))
-               .join(holders, "folder").groupBy("path")
-               .agg(F.max_by(F.struct("inherited", "origin"), F.length("folder")).alias("nearest")))
-    return rows.join(nearest, "path", "left").select(
+    nearest = nearest_holders(rows.filter("own is null").select(folder.alias("folder")), holders)
+    return rows.withColumn("folder", folder).join(nearest.hint("merge"), "folder", "left").select(
         "path", F.coalesce("own", "nearest.inherited", F.array().cast("array<string>")).alias("licences"),
         F.when(F.col("own").isNotNull(), F.col("path")).otherwise(F.col("nearest.origin")).alias("origin"))
 

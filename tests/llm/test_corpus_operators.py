@@ -235,6 +235,18 @@ def test_licences_and_directories(spark):
                      "a/b/d.txt": (["Apache-2.0"], "a/b/d.txt"), "e.txt": ([], None), "f/g.txt": ([], None), None: ([], None)}
 
 
+def test_files_without_notices_are_not_broadcast(spark):
+    files = spark.range(1_000_000).select(
+        F.concat(F.lit("a/b/"), "id").alias("path"),
+        F.when(F.col("id") == 0, "Released under the MIT License.").otherwise("no notice").alias("text"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "64m")
+    try:
+        found = licenses.find_licences(files).groupBy("licences", "origin").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert [tuple(r) for r in found] == [(["MIT"], "a/b/0", 1_000_000)]
+
+
 def test_whole_licence_texts_and_wrapped_notices(spark):
     texts = {p.stem: p.read_text(encoding="utf-8") for p in licenses.TEXTS.glob("*.txt")}
     # Made-up owners and surroundings.
