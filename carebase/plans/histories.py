@@ -11,6 +11,7 @@ from carebase.functions.json_values import json_changes, json_paths
 from carebase.functions.text import status_is
 from carebase.plans.store import Store, bill_revenue
 from carebase.session import scratch_path
+from carebase.sources.sizing import sized_by
 from carebase.sources.sinks import new_run_id, write_version
 
 
@@ -43,6 +44,7 @@ def care_episodes(spark: SparkSession, base_dir: str, gap_days: int = 30) -> Dat
 VERSIONED = {"note": ("clinical_notes", "note_id", "visit_date"), "lab": ("lab_results", "lab_id", "test_date")}
 
 
+@sized_by("clinical_notes", "lab_results")
 def document_history(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every saved version of notes and labs with its period of validity and the top-level keys that it changed.
 
