@@ -29,6 +29,7 @@ from carebase.plans.store import Store
 from carebase.schema import (DEFAULT_AS_OF, GENDERS, PAYMENT_METHODS, RAW_SCHEMAS,
                              SLOT_HOLDING_STATUSES)
 from carebase.session import cut_lineage, scratch_path
+from carebase.sources.sizing import sized_by
 from carebase.sources.sinks import new_run_id, write_version
 
 SLOT = ["doctor_id", "appointment_date", "slot_time"]
@@ -543,6 +544,7 @@ def apply_rekey(spark: SparkSession, base_dir: str) -> Applied:
     return rekey({n: st.raw(n) for n in ["patients", "appointments"] + CHILD_TABLES})
 
 
+@sized_by("patients", "appointments", *CHILD_TABLES)
 def rekey_patients(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge patients that share an email: write all tables with the surviving ids and the key
     violations that remain, and return the child rows that moved."""
