@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carebase.llm.text import add_from_text, keep_where, read_documents
+from carebase.llm.text import add_from_text, keep, keep_where, read_documents
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-SAMPLE_ROWS = 10_000   # labelled documents that the forest and its threshold are fitted on
+TREES = 100
+TREE_ROWS = 1024       # each tree grows from about so many good documents, or more where the trees' parts are larger
+DEPTH = 10
 GOOD_LOSS_WEIGHT = 50  # rejecting one in a hundred good documents costs as much as keeping half of the bad ones
 _STEADY = 20  # words of ordinary text added to each share, so that a few words alone don't look odd
 _SYMBOLS = b"#*$%&|<>"
@@ -76,89 +80,107 @@ def _expected_path(n: np.ndarray) -> np.ndarray:
     return np.where(n > 2, 2 * (np.log(np.maximum(n - 1, 1)) + 0.5772156649) - 2 * (n - 1) / n, n - 1)
 
 
+def grow_tree(rows: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random splits of ``rows`` in heap order (children of i: 2i+1 and 2i+2): feature, cut, and for leaves the path
+    length as a multiple of the usual one."""
+    rng = np.random.default_rng(seed)
+    size = 2 ** (DEPTH + 1) - 1
+    feature, cut, path = np.zeros(size, int), np.full(size, np.inf), np.zeros(size)
+    todo = [(0, 0, rows)]
+    while todo:
+        node, level, part = todo.pop()
+        spread = np.flatnonzero(np.ptp(part, axis=0) > 0) if len(part) > 1 and level < DEPTH else []
+        if len(spread):
+            f = feature[node] = rng.choice(spread)
+            at = cut[node] = rng.uniform(part[:, f].min(), part[:, f].max())
+            todo += [(2 * node + 1, level + 1, part[part[:, f] <= at]), (2 * node + 2, level + 1, part[part[:, f] > at])]
+        else:  # all later rows go left without a split, down to a leaf that keeps this path length
+            while 2 * node + 1 < size:
+                node = 2 * node + 1
+            path[node] = level + _expected_path(len(part))
+    return feature, cut, path / max(float(_expected_path(len(rows))), 1e-9)
+
+
 @dataclass
 class Forest:
-    """Random splits in heap order (children of i: 2i+1 and 2i+2), one row a tree, and the path length of each leaf."""
+    """One row a tree, as ``grow_tree`` returns them."""
 
     feature: np.ndarray
     cut: np.ndarray
     path: np.ndarray
-    depth: int
-    usual: float
     threshold: float = np.inf
 
-    @classmethod
-    def fit(cls, rows: np.ndarray, trees: int = 100, sample: int = 1024, seed: int = 7) -> Forest:
-        rng = np.random.default_rng(seed)
-        sample = min(sample, len(rows))
-        depth = max(1, int(np.ceil(np.log2(max(sample, 2)))))
-        shape = trees, 2 ** (depth + 1) - 1
-        forest = cls(np.zeros(shape, int), np.full(shape, np.inf), np.zeros(shape), depth,
-                     float(max(_expected_path(sample), 1e-9)))
-        for tree in range(trees):
-            todo = [(0, 0, rows[rng.choice(len(rows), sample, replace=False)])]
-            while todo:
-                node, level, part = todo.pop()
-                spread = np.flatnonzero(np.ptp(part, axis=0) > 0) if len(part) > 1 and level < depth else []
-                if len(spread):
-                    f = forest.feature[tree, node] = rng.choice(spread)
-                    cut = forest.cut[tree, node] = rng.uniform(part[:, f].min(), part[:, f].max())
-                    todo += [(2 * node + 1, level + 1, part[part[:, f] <= cut]),
-                             (2 * node + 2, level + 1, part[part[:, f] > cut])]
-                else:  # all later rows go left without a split, down to a leaf that keeps this path length
-                    while 2 * node + 1 < shape[1]:
-                        node = 2 * node + 1
-                    forest.path[tree, node] = level + _expected_path(len(part))
-        return forest
-
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        """Near 1 for rows that few random splits isolate, below 0.5 for ordinary ones."""
+        """Near 1 for rows that few random splits isolate, below 0.5 for ordinary ones; to four decimals."""
         trees = np.arange(len(self.feature))
         at = np.zeros((len(rows), len(trees)), int)
-        for _ in range(self.depth):
+        for _ in range(DEPTH):
             value = np.take_along_axis(rows, self.feature[trees, at], axis=1)
             at = 2 * at + 1 + (value > self.cut[trees, at])
-        return 2.0 ** (-self.path[trees, at].mean(axis=1) / self.usual)
+        return np.round(2.0 ** -self.path[trees, at].mean(axis=1), 4)
 
-    def calibrate(self, scores: np.ndarray, good: np.ndarray) -> None:
-        """The threshold that rejects most bad rows for the good ones it costs; none without both kinds."""
-        if good.all() or not good.any():
-            return
-        cuts = np.unique(scores)
-        bad = 1 - np.searchsorted(np.sort(scores[~good]), cuts, "right") / np.count_nonzero(~good)
-        lost = 1 - np.searchsorted(np.sort(scores[good]), cuts, "right") / np.count_nonzero(good)
-        self.threshold = float(cuts[np.argmax(bad - GOOD_LOSS_WEIGHT * lost)])
-
-
-def fit_forest(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Forest | None:
-    """Learn what good documents look like, and the threshold from good and bad ones; None without labelled rows.
+    def calibrate(self, scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> None:
+        """The threshold that rejects most bad rows for the good ones it costs, from the number of both at each of the
+        rising ``scores``; none without both kinds."""
+        if good.any() and bad.any():
+            rejected, lost = (1 - np.cumsum(n) / n.sum() for n in (bad, good))
+            self.threshold = float(scores[np.argmax(rejected - GOOD_LOSS_WEIGHT * lost)])
 
-    It takes the labelled documents with the smallest hashed ids, ``sample_rows`` at most.
-    """
-    sample = (labels.filter("doc_id is not null and quality is not null").groupBy("doc_id")
-              .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    shares = T.StructField("shares", T.ArrayType(T.DoubleType()))
-    failed = T.StructField("failed", T.BooleanType())
 
+def labelled_shares(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``shares`` and ``good`` of all labelled documents that pass the fixed rules."""
     def measure() -> object:
         def run(texts: list) -> list:
             made = [statistics(t) for t in texts]
             return [[s for _, s in made], [fails_rules(c) for c, _ in made]]
         return run
 
-    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "quality")
-    rows = (add_from_text(chosen, measure, [shares, failed]).filter("not failed")
-            .select("doc_id", "shares", "quality").limit(sample_rows).collect())
-    if not rows:
+    known = (labels.filter("doc_id is not null and quality is not null").groupBy("doc_id")
+             .agg((F.min("quality") > 0).alias("good")))
+    fields = [T.StructField("shares", T.ArrayType(T.DoubleType())), T.StructField("failed", T.BooleanType())]
+    measured = add_from_text(docs.select("doc_id", "text"), measure, fields).filter("not failed")
+    return measured.select("doc_id", "shares").join(known, "doc_id")
+
+
+def fit_forest(docs: DataFrame, labels: DataFrame) -> Forest | None:
+    """Learn what good documents look like, and the threshold from good and bad ones; None without labelled rows.
+
+    Every good document goes into one tree at least, and into more while trees
+    would be small. All labelled documents are scored for the threshold.
+    """
+    rows = keep(labelled_shares(docs, labels), "labelled-shares")
+    n_good, n = rows.agg(F.count_if("good"), F.count("*")).first()
+    if not n:
         return None
-    rows.sort(key=lambda r: (r.doc_id, r.shares))
-    values, good = np.array([r.shares for r in rows]), np.array([r.quality > 0 for r in rows])
-    forest = Forest.fit(values[good] if good.any() else values)
-    forest.calibrate(forest.scores(values), good)
+    copies = -(-TREES * TREE_ROWS // (n_good or n))
+    trees = F.sequence(F.lit(0), F.lit(min(copies, TREES) - 1))
+    if copies < TREES:
+        trees = F.array_distinct(F.transform(trees, lambda k: F.pmod(F.xxhash64("doc_id", k), F.lit(TREES)).cast("int")))
+
+    def grow(part: pa.Table) -> pa.Table:
+        shares, tree = np.array(part["shares"].to_pylist()), part["tree"][0].as_py()
+        made = grow_tree(shares[np.lexsort(shares.T)], tree)
+        return pa.table({"tree": pa.array([tree], pa.int32()), **{c: [v.tolist()] for c, v in zip(("feature", "cut", "path"), made)}})
+
+    grown = ((rows.filter("good") if n_good else rows).select("shares", F.explode(trees).alias("tree")).groupBy("tree")
+             .applyInArrow(grow, "tree int, feature array<bigint>, cut array<double>, path array<double>").collect())
+    grown.sort(key=lambda r: r.tree)
+    forest = Forest(*(np.array([r[c] for r in grown]) for c in ("feature", "cut", "path")))
+    shared = docs.sparkSession.sparkContext.broadcast(forest)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                scores = shared.value.scores(np.array(batch.column(0).to_pylist()))
+                yield pa.RecordBatch.from_arrays([pa.array(scores), batch.column(1)], names=["score", "good"])
+
+    counts = (rows.select("shares", "good").mapInArrow(score, "score double, good boolean").groupBy("score")
+              .agg(F.count_if("good"), F.count_if(~F.col("good"))).orderBy("score").collect())
+    forest.calibrate(*map(np.array, zip(*counts)))
     return forest
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the rules' counts, ``base_failed``, ``anomaly`` (0 to 1) and ``kept`` to documents.
 
     A document is kept if it passes the fixed rules and the forest of random
@@ -166,7 +188,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     (doc_id, quality 0 or 1). Without labels only the fixed rules decide. NULL
     and empty texts have no words and fail. Whole texts count, whatever their length.
     """
-    forest = docs.sparkSession.sparkContext.broadcast(fit_forest(docs, labels, sample_rows))
+    forest = docs.sparkSession.sparkContext.broadcast(fit_forest(docs, labels))
     fields = [*(T.StructField(c, T.LongType()) for c in COUNTS), T.StructField("base_failed", T.BooleanType()),
               T.StructField("anomaly", T.DoubleType()), T.StructField("kept", T.BooleanType())]
 

@@ -79,6 +79,18 @@ def test_benchmark_windows(spark, docs):
     assert decontaminate.without_benchmark(docs, items).columns == docs.columns
 
 
+def test_all_labelled_documents_count_for_quality(spark):
+    # Made-up texts: 12,000 ordinary ones, and 30 in capitals, all of them labelled.
+    text = F.concat(F.lit(" ".join(WORDS) + " "), F.col("doc_id"))
+    known = spark.range(12_030).withColumnRenamed("id", "doc_id").withColumn(
+        "text", F.when(F.col("doc_id") < 30, F.upper(text)).otherwise(text))
+    labels = known.select("doc_id", (F.col("doc_id") >= 30).cast("int").alias("quality"))
+    assert quality.labelled_shares(known, labels).count() == 12_030
+    kept = quality.good_documents(known, labels)
+    # At GOOD_LOSS_WEIGHT, all bad ones are worth less than one in fifty good ones.
+    assert kept.filter("doc_id < 30").isEmpty() and kept.count() > 12_000 * 0.98
+
+
 def test_quality_counts_and_clean_documents(spark, docs):
     # Made-up good texts and symbol-ridden bad ones.
     rows = [(100 + i, " ".join(WORDS[i % 9:] + [f"word{i}"] + WORDS[: i % 5]) if i % 5 else "a### b%%% c$$$ " * 3 + f"{i} " * 9,
