@@ -224,6 +224,21 @@ def test_language_model_hears_the_order_of_words(spark):
     assert found[0].base_score == pytest.approx(found[1].base_score) and found[0].score > found[1].score + 5
 
 
+def test_language_model_hears_pairs_that_tasks_do_not_hold(spark, monkeypatch):
+    """Made-up texts: scores are the same whether every task knows all pairs, a few, or looks all up."""
+    docs = spark.createDataFrame([(i, " ".join((WORDS[i % 7:] + WORDS[:i % 5]) * (1 + i % 3))) for i in range(60)] + [
+        (60, None), (None, "new words"), (None, WORDS[0])], "doc_id long, text string")
+    scores = []
+    for held in (10 ** 6, 20, 0):
+        monkeypatch.setattr(language_model, "PAIRS", held)
+        scores.append({r.doc_id: (r.score, r.base_score, r.n_tokens, r.n_known) for r in
+                       language_model.score_documents(docs, docs.filter("doc_id > 1")).collect()})
+    assert len(scores[0]) == 62 and scores[0][None][2:] == (5, 3)
+    for other in scores[1:]:
+        assert other.keys() == scores[0].keys()
+        assert all(other[i] == pytest.approx(scores[0][i], rel=1e-5) for i in other)
+
+
 def test_pairs_share_their_contexts_probability():
     rng = np.random.default_rng(1)
     keys = np.unique(rng.integers(0, 40, 300) * language_model.FREQUENT + rng.integers(0, 40, 300))
