@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from carebase.llm.text import add_from_text, read_documents
+from carebase.llm.text import add_from_text, keep_in_worker, read_documents
 
 VOCABULARY = "word_bpe_49k.json"
 CHUNK_BITS = 10       # chunks of 1024 bytes on average
@@ -147,16 +147,6 @@ class ChunkEncoder:
         return self.tokenizer.decode(numbers, skip_special_tokens=False)
 
 
-_ENCODERS: dict[str, ChunkEncoder] = {}
-
-
-def _encoder(path: str) -> ChunkEncoder:
-    """One encoder for each worker, which keeps what it knows from task to task."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = ChunkEncoder(path)
-    return _ENCODERS[path]
-
-
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """Add ``ids`` (packed little-endian unsigned 32-bit numbers) and ``decoded`` to documents.
 
@@ -169,7 +159,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
         return lambda texts: [[passage_key(t) for t in texts]]
 
     def encode() -> Callable:
-        encoder = _encoder(vocabulary)
+        encoder = keep_in_worker(vocabulary, lambda: ChunkEncoder(vocabulary))  # it keeps what it knows from task to task
 
         def run(texts: list) -> list:
             ids = encoder.encode(texts)

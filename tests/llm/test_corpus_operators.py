@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from carebase.llm import (bpe, decontaminate, graph, language, language_model, licenses, quality, secret_scan, shards,
-                          simhash, warc)
+                          simhash, text, warc)
 from carebase.llm.automata import Automaton
 
 WORDS = "the river ran past seven old mills and a quiet town where nobody spoke of winter before it came".split()
@@ -208,6 +208,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert found[2].payload.decode() == "<p>é</p>" and found[3].payload == b"" and found[4].payload == b"y\r\n\r\n"
 
 
+def test_workers_free_what_a_task_does_without():
+    made = []
+    with_it = lambda: text.keep_in_worker("encoder", lambda: made.append(1) or len(made))
+    assert text.begin_task(with_it) == text.begin_task(with_it) == 1
+    text.begin_task(lambda: None)
+    assert not text._KEPT and text.begin_task(with_it) == 2
+    text.begin_task(lambda: None)
+
+
 def test_language_model_counts_and_prefers_known_words(spark, docs):
     found = {r.doc_id: r for r in language_model.score_documents(docs, docs.filter("doc_id between 4 and 6")).collect()}
     assert found[4].n_tokens == 20 == found[4].n_known and found[4].train_tokens == 61
